@@ -160,6 +160,9 @@ def with_views(body: str, *needs: str) -> str:
     if not ordered:
         return body
     ctes = ",\n".join(f"{n} AS ({VIEWS[n][0]})" for n in ordered)
+    stripped = body.lstrip()
+    if stripped[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{stripped[5:]}"
     return f"WITH {ctes}\n{body}"
 
 
