@@ -39,6 +39,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a fresh local one only for a local master.
+
+    On a cluster the folder must be named by ``spark.checkpoint.dir`` and be
+    shared storage; a machine-local folder is never chosen there.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
+        return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-checkpoints-"))
+    return sc.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession) -> str:
+    """A shared folder for tables the jobs write: the checkpoint folder's ``tables``."""
+    return ensure_checkpoint_dir(spark).rstrip("/") + "/tables"
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "salesmart",
                   scratch: str | None = None) -> SparkSession:
     """A local session for development: UI off, checkpoints under a fresh scratch folder."""
