@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.operators import marts as M
 from salesmart.operators import warehouse as W
 from salesmart.schemas import FEEDS, MASTER, SALES, STOCK
+from salesmart.plans.sqlviews import with_views
 from salesmart.session import work_dir
 from salesmart.sources import feeds
 
@@ -94,3 +95,20 @@ def warehouse_refresh(spark: SparkSession, root: str, warehouse_root: str | None
     """
     return refresh(spark, root, warehouse_root or f"{work_dir(spark)}/warehouse")
 
+
+
+WAREHOUSE_REFRESH_SQL = with_views("""
+SELECT 'raw.archivos_ventaclientes' AS "table", count(*) AS "rows" FROM raw_ventas
+UNION ALL SELECT 'raw.archivos_stock', count(*) FROM raw_stock
+UNION ALL SELECT 'raw.archivos_maestro', count(*) FROM raw_maestro
+UNION ALL SELECT 'dwh.fact_ventas', count(*) FROM fact_ventas
+UNION ALL SELECT 'dwh.fact_stock', count(*) FROM fact_stock
+UNION ALL SELECT 'dwh.dim_cliente', count(*) FROM dim_cliente
+UNION ALL SELECT 'dwh.dim_producto', count(*) FROM dim_producto
+UNION ALL SELECT 'dwh.dim_fecha', count(*) FROM dim_fecha
+UNION ALL SELECT 'dwh.dim_sucursal', count(*) FROM dim_sucursal
+UNION ALL SELECT 'dms.dm_marketing', count(*) FROM dm_marketing
+UNION ALL SELECT 'dms.dm_logistica', count(*) FROM dm_logistica
+UNION ALL SELECT 'dms.dm_finanzas', count(*) FROM dm_finanzas
+""", "raw_ventas", "raw_stock", "raw_maestro", "fact_ventas", "fact_stock", "dim_cliente",
+    "dim_producto", "dim_fecha", "dim_sucursal", "dm_marketing", "dm_logistica", "dm_finanzas")
