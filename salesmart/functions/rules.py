@@ -139,9 +139,10 @@ def season(d: Column) -> Column:
 
 
 def seasonal_factor(season_col: Column, type_col: Column) -> Column:
+    """Demand factor of a season and product type; pass both as plain columns."""
     expr = None
     for s, factors in SEASONAL_FACTORS.items():
-        for t, v in factors.items():
-            cond = (season_col == F.lit(s)) & (type_col == F.lit(t))
-            expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
+        inner = lookup(type_col, factors)
+        expr = F.when(season_col == F.lit(s), inner) if expr is None else expr.when(
+            season_col == F.lit(s), inner)
     return expr

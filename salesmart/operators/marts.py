@@ -72,9 +72,11 @@ def sales_with_stock(fact_ventas: DataFrame, fact_stock: DataFrame) -> DataFrame
     """Each sale with every same-day stock row of its branch and SKU; no carry-forward.
 
     Both sides are large, so this is the one shuffle join of two facts. It
-    runs first, on narrow rows, before the dimension lookups widen them.
+    runs first, on narrow rows, before the dimension lookups widen them. The
+    stock side grows with the data, so it is never broadcast: a sort-merge
+    join is requested, and AQE splits any skewed (branch, SKU, day) partition.
     """
-    stock = fact_stock.select(
+    stock = fact_stock.hint("merge").select(
         F.col("codigo_sucursal").alias("_sb"), F.col("SKU_codigo").alias("_ss"),
         F.col("fecha").alias("_sf"), "Stock_unidades",
     )

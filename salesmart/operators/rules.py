@@ -63,15 +63,21 @@ def demand_factors(rows: DataFrame) -> DataFrame:
     })
 
 
-def _factors(rows: DataFrame) -> DataFrame:
-    """Internal factor columns shared by the stock and sales bands."""
+def _factors(rows: DataFrame, multiplier: str) -> DataFrame:
+    """Internal factor columns shared by the stock and sales bands.
+
+    Keyword matches and lookups are materialised once as columns, and later
+    expressions refer to those columns, so each CASE runs once per row.
+    """
     desc, d = F.col("SKU_descripcion"), F.col("fecha")
-    ptype = R.product_type(desc)
-    return rows.withColumns({
+    out = rows.withColumns({
         "_tier": R.product_tier(desc),
-        "_season_factor": R.seasonal_factor(R.season(d), ptype),
+        "_ptype": R.product_type(desc),
+        "_season": R.season(d),
         "_business_factor": R.business_attribute(F.col("tipo_negocio"), "seasonality"),
+        "_mult": R.business_attribute(F.col("tipo_negocio"), multiplier),
     })
+    return out.withColumn("_season_factor", R.seasonal_factor(F.col("_season"), F.col("_ptype")))
 
 
 def _status(value: Column, lo: Column, hi: Column) -> Column:
@@ -83,7 +89,8 @@ def _status(value: Column, lo: Column, hi: Column) -> Column:
     )
 
 
-def _band(tier_range: str, mult: Column, non_unit: tuple[float, float]) -> tuple[Column, Column]:
+def _band(tier_range: str, non_unit: tuple[float, float]) -> tuple[Column, Column]:
+    mult = F.col("_mult")
     is_unit = F.col("unidad") == F.lit("UNI")
     bounds = []
     for i in (0, 1):
@@ -98,21 +105,19 @@ def _band(tier_range: str, mult: Column, non_unit: tuple[float, float]) -> tuple
 
 def stock_band(rows: DataFrame) -> DataFrame:
     """Adds the expected stock range and under/within/over flag of each row."""
-    out = _factors(rows)
-    lo, hi = _band("stock", R.business_attribute(F.col("tipo_negocio"), "stock_mult"),
-                   R.NON_UNIT_STOCK)
+    out = _factors(rows, "stock_mult")
+    lo, hi = _band("stock", R.NON_UNIT_STOCK)
     out = out.withColumns({"stock_lo": lo, "stock_hi": hi})
     out = out.withColumn(
         "stock_status", _status(F.col("Stock_unidades"), F.col("stock_lo"), F.col("stock_hi"))
     )
-    return out.drop("_tier", "_season_factor", "_business_factor")
+    return out.select(*rows.columns, "stock_lo", "stock_hi", "stock_status")
 
 
 def sales_band(rows: DataFrame) -> DataFrame:
     """Adds the expected daily units, capped by opening stock, and an unusual-sales flag."""
-    out = _factors(rows)
-    lo, hi = _band("sales", R.business_attribute(F.col("tipo_negocio"), "sales_mult"),
-                   R.NON_UNIT_SALES)
+    out = _factors(rows, "sales_mult")
+    lo, hi = _band("sales", R.NON_UNIT_SALES)
     stock = F.col("Stock_unidades")
     out = out.withColumns({"_lo": lo, "_hi": hi})
     out = out.withColumn(
