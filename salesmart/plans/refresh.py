@@ -87,6 +87,25 @@ def refresh(spark: SparkSession, feeds_root: str, warehouse_root: str) -> DataFr
     return spark.createDataFrame(pub.written, "table string, rows bigint")
 
 
+def overwrite_table(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Publish the raw sales table as a new version of ``raw.archivos_ventaclientes``.
+
+    The catalog entry moves to the new version only after it is written; a
+    rerun replaces the table's contents and adds no rows.
+    """
+    pub = Publisher(spark, warehouse_root or f"{work_dir(spark)}/warehouse")
+    feed = feeds.read_table(spark, root, SALES.feed_table)
+    return pub.publish(f"raw.{SALES.raw_table}", feeds.raw_from_feed(feed, SALES))
+
+
+def date_ordered_write(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Publish the sales fact laid out in ascending business-date order and read it back."""
+    pub = Publisher(spark, warehouse_root or f"{work_dir(spark)}/warehouse")
+    feed = feeds.read_table(spark, root, SALES.feed_table)
+    fact = W.fact_ventas(feeds.raw_from_feed(feed, SALES))
+    return pub.publish("dwh.fact_ventas", date_ordered(fact, "codigo_sucursal"))
+
+
 def warehouse_refresh(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Refresh every layer from the feeds under ``root`` into ``warehouse_root``.
 
