@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import rules as R
 from salesmart.functions.calendar import weekday_number
+from salesmart.operators.lookups import broadcast_if_small
 
 KEYS = ["codigo_sucursal", "SKU_codigo"]
 
@@ -63,7 +64,7 @@ def demand_forecast(sales_lines: DataFrame, history_end=None, window_days: int =
     days = days.withColumn("_wd", weekday_number(F.col("fecha")))
     ptype = R.product_type(F.col("_desc"))
     ratio = R.seasonal_factor(R.season(F.col("fecha")), ptype) / R.seasonal_factor(R.season(end), ptype)
-    out = days.join(F.broadcast(index), F.col("tipo_negocio").eqNullSafe(F.col("_ti"))
+    out = days.join(broadcast_if_small(index), F.col("tipo_negocio").eqNullSafe(F.col("_ti"))
                     & (F.col("_wd") == F.col("_iwd")), "left")
     wd = F.coalesce(F.col("weekday_index"), F.lit(1.0))
     return out.select(

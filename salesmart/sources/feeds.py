@@ -5,13 +5,16 @@ object's path (``archivo``) and arrival time (``recibido``). A redelivered
 object replaces its earlier delivery, so the raw loaders keep, per path, the
 rows of its latest delivery only; they never deduplicate lines.
 
-Plan shape: the per-object work (choosing the latest delivery, parsing the
-distributor and date out of the path) runs on the small table of distinct
-objects, which the partial aggregation builds map-side. Lines are then joined
-to it on (archivo, recibido). At run time AQE broadcasts that object table
-when it is small and otherwise keeps a sort-merge join whose skewed
-partitions (one huge object) it splits, so no object is ever funnelled into
-one task.
+Plan shape: the lines are never shuffled to pick the latest delivery. The
+per-object work (latest arrival, distributor and date parsed from the path)
+runs once per object on the table of distinct objects, which a map-side
+partial aggregate builds from two columns. One small job over that table
+counts the objects and finds any path without a valid date (the load then
+fails naming it). When the count allows, the object table is broadcast and
+the lines are inner-joined to it in the scan stage, which keeps only each
+object's latest delivery and adds its lineage. Beyond that size the lines
+are anti-joined against the much smaller table of stale, replaced
+deliveries and parse their own path, still without a shuffle of the lines.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.lineage import date_from_path, distributor_from_path, is_csv_object
+from salesmart.operators.lookups import BROADCAST_MAX_ROWS, broadcast_if_small
 from salesmart.schemas import MASTER, SALES, STOCK, FeedSpec
 
 
@@ -77,16 +81,56 @@ def require_drops(feed: DataFrame, name: str) -> None:
         raise EmptyFeedError(f"feed {name} has no .csv drops; refusing to replace the table")
 
 
+def stale_deliveries(feed: DataFrame) -> DataFrame:
+    """(archivo, recibido) of every delivery that a later delivery of the same object replaced."""
+    delivered = (
+        feed.select("archivo", "recibido").where(is_csv_object(F.col("archivo")))
+        .distinct()
+    )
+    redelivered = (
+        delivered.groupBy("archivo")
+        .agg(F.max("recibido").alias("_latest"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+    )
+    return (
+        delivered.join(redelivered, "archivo")
+        .where(F.col("recibido") < F.col("_latest"))
+        .select("archivo", "recibido")
+    )
+
+
+class BadPathError(ValueError):
+    """Raised when a drop's path holds no valid business date."""
+
+
 def raw_from_feed(
-    feed: DataFrame, spec: FeedSpec, keep_archivo: bool = False, check_empty: bool = True
+    feed: DataFrame, spec: FeedSpec, keep_archivo: bool = False, check_empty: bool = True,
+    max_objects: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """The raw table of a feed: value columns of each object's latest delivery plus lineage."""
-    if check_empty:
-        require_drops(feed, spec.feed_table)
-    files = latest_deliveries(feed)
-    rows = feed.join(files, ["archivo", "recibido"], "inner")
+    """The raw table of a feed: value columns of each object's latest delivery plus lineage.
+
+    Fails with :class:`EmptyFeedError` when there is no '.csv' object (unless
+    ``check_empty`` is off) and with :class:`BadPathError` when an object's
+    path has no valid date.
+    """
     cols = (["archivo"] if keep_archivo else []) + spec.raw_names
-    return rows.select(*cols)
+    objects = latest_deliveries(feed, strict=False)
+    stats = objects.agg(
+        F.count(F.lit(1)).alias("objects"),
+        F.min(F.when(F.col("fecha").isNull(), F.col("archivo"))).alias("bad_path"),
+    ).first()
+    if check_empty and stats["objects"] == 0:
+        raise EmptyFeedError(f"feed {spec.feed_table} has no .csv drops; refusing to replace the table")
+    if stats["bad_path"] is not None:
+        raise BadPathError(f"no valid business date in path: {stats['bad_path']}")
+    path = F.col("archivo")
+    lines = feed.where(is_csv_object(path))
+    if stats["objects"] <= max_objects:
+        return lines.join(F.broadcast(objects), ["archivo", "recibido"], "inner").select(*cols)
+    current = lines.join(broadcast_if_small(stale_deliveries(feed)), ["archivo", "recibido"], "left_anti")
+    return current.withColumns({
+        "distribuidor": distributor_from_path(path), "fecha": date_from_path(path),
+    }).select(*cols)
 
 
 def load_raw(spark: SparkSession, root: str, spec: FeedSpec, **kwargs) -> DataFrame:

@@ -145,7 +145,7 @@ def test_bad_path_date_fails_the_load(spark):
         [("Distribuidor_1/x.csv", ARRIVED, 1, 1, None, "A", 1, 1.0, "CTD")],
         "archivo string, recibido timestamp_ntz, " + ", ".join(
             f"{n} {t.simpleString()}" for n, t in SALES.columns))
-    with pytest.raises(Exception, match="no valid business date"):
+    with pytest.raises(feeds.BadPathError, match="no valid business date in path: Distribuidor_1/x.csv"):
         feeds.raw_from_feed(feed, SALES).collect()
 
 
