@@ -47,7 +47,7 @@ FROM v
 """, "raw_maestro")
 
 
-def upsert_dim_cliente(spark: SparkSession, root: str, batches: int = 1) -> DataFrame:
+def upsert_dim_cliente(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """The customer dimension maintained by merging master deliveries in arrival order.
 
     Deliveries are cut into ``batches`` consecutive arrival windows; each is
