@@ -5,7 +5,9 @@ A pair can reach ``min_baskets`` only if both of its SKUs do, so SKUs below
 the threshold are dropped from every basket before pairs are formed
 (the Apriori bound). Pairs come from a self-join of the pruned baskets on the
 basket key; AQE splits an oversized basket's join partition across tasks,
-and pair counts are combined map-side right after the join.
+and pair counts are combined map-side right after the join. The pruned
+baskets are checkpointed once, so both sides of the self-join read them
+instead of recomputing the sales lines.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ def basket_pairs(kept: DataFrame, min_baskets: int = 20) -> DataFrame:
         items.groupBy("SKU_codigo").agg(F.count(F.lit(1)).alias("_support"))
         .where(F.col("_support") >= min_baskets).select("SKU_codigo")
     )
-    pruned = items.join(frequent, "SKU_codigo", "left_semi")
+    pruned = items.join(frequent, "SKU_codigo", "left_semi").checkpoint()
     a = pruned.select(*BASKET, F.col("SKU_codigo").alias("sku_a"))
     b = pruned.select(*BASKET, F.col("SKU_codigo").alias("sku_b"))
     pairs = a.join(b, BASKET).where(F.col("sku_a") < F.col("sku_b"))

@@ -160,3 +160,21 @@ def test_signups(spark, name):
     con = duck(data_root("sf0.01"))
     assert_same_rows(getattr(ingest, name)(spark, data_root("sf0.01")), con,
                      getattr(ingest, name.upper() + "_SQL"))
+
+
+def test_backlog_load_splits_good_and_rejected(spark, scratch_dir):
+    import os
+    import tempfile
+
+    lines = spark.read.parquet(f"{data_root('sf0.01')}/feed_lines.parquet")
+    work = tempfile.mkdtemp(prefix="backlog-", dir=scratch_dir)
+    raw, dead = os.path.join(work, "raw"), os.path.join(work, "dead")
+    ingest.load_sales_backlog(lines, raw, dead)
+    checked = ingest.quarantine_bad_rows(spark, data_root("sf0.01"))
+    good = checked.where("motivo IS NULL").count()
+    bad = checked.where("motivo IS NOT NULL").count()
+    assert spark.read.parquet(raw).count() == good
+    dead_rows = spark.read.parquet(dead)
+    assert dead_rows.count() == bad
+    assert dead_rows.columns == ["archivo", "linea", "texto", "motivo"]
+    assert spark.read.parquet(raw).columns == SALES.raw_names
