@@ -104,6 +104,31 @@ FROM l WHERE NOT EXISTS (
 """, "fact_stock", "fact_ventas")
 
 
+def branch_assortment_changes(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs entering or leaving each branch's listed assortment, week over reported week."""
+    return I.assortment_changes(Star(spark, root).fact_stock)
+
+
+BRANCH_ASSORTMENT_CHANGES_SQL = with_views("""
+WITH a AS (SELECT DISTINCT codigo_sucursal, date_trunc('week', fecha)::DATE AS week, SKU_codigo FROM fact_stock
+           WHERE codigo_sucursal IS NOT NULL AND SKU_codigo IS NOT NULL AND fecha IS NOT NULL),
+w AS (SELECT * FROM (SELECT codigo_sucursal, week, lag(week) OVER (PARTITION BY codigo_sucursal ORDER BY week)
+                            AS prev_week FROM (SELECT DISTINCT codigo_sucursal, week FROM a))
+      WHERE prev_week IS NOT NULL)
+SELECT codigo_sucursal, week, prev_week, SKU_codigo, 'entered' AS change FROM (
+  SELECT w.codigo_sucursal, w.week, w.prev_week, a.SKU_codigo FROM w JOIN a USING (codigo_sucursal, week)
+  EXCEPT
+  SELECT w.codigo_sucursal, w.week, w.prev_week, a.SKU_codigo FROM w JOIN a
+    ON a.codigo_sucursal = w.codigo_sucursal AND a.week = w.prev_week)
+UNION ALL
+SELECT codigo_sucursal, week, prev_week, SKU_codigo, 'left' AS change FROM (
+  SELECT w.codigo_sucursal, w.week, w.prev_week, a.SKU_codigo FROM w JOIN a
+    ON a.codigo_sucursal = w.codigo_sucursal AND a.week = w.prev_week
+  EXCEPT
+  SELECT w.codigo_sucursal, w.week, w.prev_week, a.SKU_codigo FROM w JOIN a USING (codigo_sucursal, week))
+""", "fact_stock")
+
+
 def orphan_keys_report(spark: SparkSession, root: str) -> DataFrame:
     """Fact sales whose customer, product or branch key is missing from its dimension."""
     star = Star(spark, root)

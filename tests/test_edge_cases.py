@@ -274,3 +274,36 @@ def test_identifier_and_range_cases(spark):
     assert got[("Distribuidor_1", "cuit")] == (2, 1)
     assert got[("Distribuidor_1", "telefono")] == (2, 1)
     assert got[("Desconocido", "sku")] == (1, 1)
+
+
+def _assortment_brute_force(rows):
+    listed = {}
+    for branch, sku, day, _ in rows:
+        if branch is None or sku is None or day is None:
+            continue
+        week = day - dt.timedelta(days=day.weekday())
+        listed.setdefault(branch, {}).setdefault(week, set()).add(sku)
+    out = set()
+    for branch, weeks in listed.items():
+        order = sorted(weeks)
+        for prev, week in zip(order, order[1:]):
+            out |= {(branch, week, prev, s, "entered") for s in weeks[week] - weeks[prev]}
+            out |= {(branch, week, prev, s, "left") for s in weeks[prev] - weeks[week]}
+    return out
+
+
+def test_assortment_changes_match_brute_force(spark):
+    from salesmart.operators import inventory as I
+
+    rows = [
+        (1, "A", D("2025-05-05"), 3), (1, "B", D("2025-05-06"), 0), (1, "B", D("2025-05-06"), 0),
+        (1, "A", D("2025-05-12"), 0), (1, "C", D("2025-05-18"), 5),
+        (1, "C", D("2025-06-02"), 1),
+        (2, "A", D("2025-05-11"), 1), (2, "A", D("2025-05-12"), None),
+        (None, "Z", D("2025-05-12"), 1), (2, None, D("2025-05-19"), 1), (2, "Q", None, 1),
+    ]
+    stock = _rows(spark, rows, "codigo_sucursal bigint, SKU_codigo string, fecha date, Stock_unidades bigint")
+    got = {tuple(r) for r in I.assortment_changes(stock).collect()}
+    assert got == _assortment_brute_force(rows)
+    assert (1, D("2025-06-02"), D("2025-05-12"), "A", "left") in got
+    assert not any(r[0] == 2 for r in got)
