@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import weekday_number
+from salesmart.operators.marts import star_lookup
 
 
 def _sum_or_zero(c: str) -> Column:
@@ -140,14 +141,34 @@ def sku_abc_classification(kept: DataFrame) -> DataFrame:
                          abc.alias("abc"))
 
 
-def sales_cube_geo_business(dm_marketing: DataFrame) -> DataFrame:
-    """Totals by distributor, province and business type with every subtotal."""
-    cube = dm_marketing.cube("distribuidor", "provincia", "tipo_negocio").agg(
-        F.grouping_id().alias("level"),
+def sales_cube_geo_business(fact_ventas: DataFrame, dim_cliente: DataFrame,
+                            dim_sucursal: DataFrame) -> DataFrame:
+    """Totals by distributor, province and business type with every subtotal.
+
+    The dimensions a marketing-mart row would carry come from the customer
+    (province, business type) and the branch (distributor); both have one
+    row per key, so the lines can be summed per (customer, branch) first.
+    The joins and the cube's grouping-set expansion then work on those
+    partial sums, which are bounded by the customer-branch pairs rather than
+    by the number of sales lines; every measure is additive, so the totals
+    are unchanged.
+    """
+    partial = fact_ventas.groupBy("codigo_cliente", "codigo_sucursal").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("venta_unidades").cast("bigint").alias("units"),
+        F.sum("venta_unidades").alias("units"),
         F.sum("venta_importe").alias("amount"),
     )
+    wide = star_lookup(partial, [
+        (dim_cliente, "codigo_cliente", "codigo_cliente",
+         {"tipo_negocio": "tipo_negocio", "provincia": "provincia"}),
+        (dim_sucursal, "codigo_sucursal", "codigo_sucursal", {"distribuidor": "distribuidor"}),
+    ])
+    cube = wide.cube("distribuidor", "provincia", "tipo_negocio").agg(
+        F.grouping_id().alias("level"),
+        F.sum("lines").alias("lines"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("amount").alias("amount"),
+    )
     return cube.select("distribuidor", "provincia", "tipo_negocio",
                        F.col("level").cast("int").alias("level"), "lines", "units", "amount")
 

@@ -118,7 +118,8 @@ FROM c
 
 def sales_cube_geo_business(spark: SparkSession, root: str) -> DataFrame:
     """Sales totals by distributor, province and business type with all subtotals."""
-    return S.sales_cube_geo_business(Star(spark, root).dm_marketing)
+    star = Star(spark, root)
+    return S.sales_cube_geo_business(star.fact_ventas, star.dim_cliente, star.dim_sucursal)
 
 
 SALES_CUBE_GEO_BUSINESS_SQL = with_views("""
