@@ -189,10 +189,21 @@ def payment_terms_mix(kept: DataFrame) -> DataFrame:
                             share.alias("share"))
 
 
-def weekday_sales_profile(dm_marketing: DataFrame) -> DataFrame:
-    """Share of units sold on each weekday, per business type."""
-    per_day = dm_marketing.groupBy("tipo_negocio", "numero_dia_semana").agg(
-        F.count(F.lit(1)).alias("lines"), _sum_or_zero("venta_unidades").alias("units")
+def weekday_sales_profile(fact_ventas: DataFrame, dim_cliente: DataFrame) -> DataFrame:
+    """Share of units sold on each weekday, per business type.
+
+    Lines are summed per (customer, weekday) before the business type is
+    looked up, so the join with the customer dimension sees at most seven
+    rows per customer however many lines they have.
+    """
+    partial = fact_ventas.groupBy(
+        "codigo_cliente", weekday_number(F.col("fecha")).alias("numero_dia_semana")
+    ).agg(F.count(F.lit(1)).alias("lines"), F.sum("venta_unidades").alias("units"))
+    wide = star_lookup(partial, [
+        (dim_cliente, "codigo_cliente", "codigo_cliente", {"tipo_negocio": "tipo_negocio"}),
+    ])
+    per_day = wide.groupBy("tipo_negocio", "numero_dia_semana").agg(
+        F.sum("lines").alias("lines"), _sum_or_zero("units").alias("units")
     )
     total = F.sum("units").over(Window.partitionBy("tipo_negocio"))
     share = F.when(total == 0, F.lit(None)).otherwise(F.col("units") / total)

@@ -147,7 +147,8 @@ FROM t
 
 def weekday_sales_profile(spark: SparkSession, root: str) -> DataFrame:
     """Share of units sold on each weekday, per business type."""
-    return S.weekday_sales_profile(Star(spark, root).dm_marketing)
+    star = Star(spark, root)
+    return S.weekday_sales_profile(star.fact_ventas, star.dim_cliente)
 
 
 WEEKDAY_SALES_PROFILE_SQL = with_views("""
