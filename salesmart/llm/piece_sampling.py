@@ -26,7 +26,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # Above 1, long frequent pieces are drawn more often; near 0 all segmentations are alike.
 SHARPNESS = 1.0
-UNITS_AT_ONCE = 1_000_000
+UNITS_AT_ONCE = 250_000
 # Characters that stand for the 256 bytes of text that has no piece.
 BYTES = 0xF0000
 _ESCAPED = re.compile(f"[{SPACE}{chr(BYTES)}-{chr(BYTES + 255)}]")
