@@ -30,7 +30,8 @@ RECORDS_PER_FILE = 50_000
 CAPTURED = "2025-01-01T00:00:00Z"
 END = "\r\n\r\n"
 
-_PIECES = "record_id string, number int, total long, type string, refers_to string, digest string, block binary"
+_RECORD = "record_id string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
+_SEGMENT = ", number int, total long, block binary"
 
 
 def payload_digest(payload: bytes) -> str:
@@ -138,23 +139,6 @@ def _parsed(content: bytes):
         yield headers, block
 
 
-def _pieces(batches):
-    whole = lambda x: int(x) if x else None
-    for batch in batches:
-        for content in batch.column(0):
-            for h, block in _parsed(content.as_py()):
-                if h["warc-type"] in ("response", "revisit", "continuation"):
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([h.get("warc-segment-origin-id") or h["warc-record-id"]]),
-                        pa.array([whole(h.get("warc-segment-number"))], pa.int32()),
-                        pa.array([whole(h.get("warc-segment-total-length"))], pa.int64()),
-                        pa.array([h["warc-type"]]),
-                        pa.array([h.get("warc-refers-to")], pa.string()),
-                        pa.array([h.get("warc-payload-digest")], pa.string()),
-                        pa.array([block], pa.binary()),
-                    ], ["record_id", "number", "total", "type", "refers_to", "digest", "block"])
-
-
 def decoded(record_id: str, kind: str, blocks: list[bytes], total: int | None, digest: str | None) -> tuple[int, str, bytes | None]:
     """Length, digest and payload of a record; the payload of a revisit is held by the record it refers to."""
     block = b"".join(blocks)
@@ -171,38 +155,57 @@ def decoded(record_id: str, kind: str, blocks: list[bytes], total: int | None, d
     return len(payload), found, payload
 
 
+def _rows(schema: str, rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    names = [field.split() for field in schema.split(", ")]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(values, kinds[kind]) for values, (_, kind) in zip(zip(*rows), names)], [name for name, _ in names]
+    )
+
+
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """The records of all archives below ``path``, each whole again.
 
     Returns ``record_id``, ``record_type``, ``refers_to``, ``payload_bytes``,
     ``payload_digest`` and, if asked for, ``payload``. Records that break off,
-    miss a segment or differ from their digest raise an error.
+    miss a segment or differ from their digest raise an error. Archives are
+    read once: records in one piece are decoded at once, segments are stored.
     """
-    def records(batches):
+    def pieces(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                numbers = row["numbers"]
-                if numbers not in ([None], list(range(1, len(numbers) + 1))) or numbers != [None] and row["total"] is None:
-                    raise ValueError(f"{row['record_id']}: a segment is missing")
-                size, digest, payload = decoded(row["record_id"], row["type"], row["blocks"], row["total"], row["digest"])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([row["record_id"]]), pa.array([row["type"]]), pa.array([row["refers_to"]], pa.string()),
-                    pa.array([size], pa.int64()), pa.array([digest], pa.string()), pa.array([payload if payloads else None], pa.binary()),
-                ], ["record_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"])
-
-    pieces = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content").mapInArrow(_pieces, _PIECES)
-    whole = pieces.where("number IS NULL").select(
-        "record_id", "type", "refers_to", "digest", "total", F.array("number").alias("numbers"), F.array("block").alias("blocks")
-    )
+            for content in batch.column(0):
+                for h, block in _parsed(content.as_py()):
+                    kind, number = h["warc-type"], h.get("warc-segment-number")
+                    if kind not in ("response", "revisit", "continuation"):
+                        continue
+                    name, total = h.get("warc-segment-origin-id") or h["warc-record-id"], h.get("warc-segment-total-length")
+                    digest, refers_to = h.get("warc-payload-digest"), h.get("warc-refers-to")
+                    if number is None:
+                        size, digest, payload = decoded(name, kind, [block], None, digest)
+                        row = (name, kind, refers_to, size, digest, payload if payloads else None, None, None, None)
+                    else:
+                        row = (name, kind, refers_to, None, digest, None, int(number), total and int(total), block)
+                    yield _rows(_RECORD + _SEGMENT, [row])
+
+    def joined(batches):
+        for batch in batches:
+            for r in batch.to_pylist():
+                numbers = [p["number"] for p in r["parts"]]
+                if numbers != list(range(1, len(numbers) + 1)) or r["total"] is None:
+                    raise ValueError(f"{r['record_id']}: a segment is missing")
+                size, digest, payload = decoded(r["record_id"], r["type"], [p["block"] for p in r["parts"]], r["total"], r["digest"])
+                yield _rows(_RECORD, [(r["record_id"], r["type"], r["refers_to"], size, digest, payload if payloads else None)])
+
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    read_once = stored(archives.select("content").mapInArrow(pieces, _RECORD + _SEGMENT))
+    whole = read_once.where("number IS NULL").drop("number", "total", "block")
     # A record's segments are as long as its own page.
-    segmented = pieces.where("number IS NOT NULL").groupBy("record_id").agg(
-        F.min(F.when(F.col("number") == 1, F.col("type"))).alias("type"), F.min("refers_to").alias("refers_to"),
-        F.min("digest").alias("digest"), F.max("total").alias("total"),
+    segmented = read_once.where("number IS NOT NULL").groupBy("record_id").agg(
+        F.min(F.when(F.col("number") == 1, F.col("record_type"))).alias("type"), F.min("refers_to").alias("refers_to"),
+        F.min("payload_digest").alias("digest"), F.max("total").alias("total"),
         F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"),
-    ).select("record_id", "type", "refers_to", "digest", "total", F.col("parts.number").alias("numbers"), F.col("parts.block").alias("blocks"))
-    out = whole.unionByName(segmented).mapInArrow(
-        records, "record_id string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
     )
+    out = whole.unionByName(segmented.mapInArrow(joined, _RECORD))
     return out if payloads else out.drop("payload")
 
 
