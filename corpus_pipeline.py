@@ -47,12 +47,13 @@ def _first_words(text: Column, words: Column) -> Column:
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat, keep or drop documents as their source's target asks; the last one a source gives may be cut."""
+    # The plan has a row per document, so it is never broadcast.
     taken = mixing.mix_sources(docs).where("taken > 0")
     begins = F.sequence(F.lit(0).cast("long"), F.col("taken") - 1, F.col("size"))  # a copy every ``size`` words
     plan = stored(taken.select(
         F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"), begins.alias("_begins")
     ))
-    mixed = docs.join(plan, F.col("doc_id") == F.col("_id")).withColumn("_begin", F.explode("_begins"))
+    mixed = docs.join(plan.hint("merge"), F.col("doc_id") == F.col("_id")).withColumn("_begin", F.explode("_begins"))
     words = F.col("_taken") - F.col("_begin")
     text = F.when(words >= F.col("_size"), F.col("text")).otherwise(_first_words(F.col("text"), words))
     mixed = mixed.withColumn("text", text)
