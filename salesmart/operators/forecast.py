@@ -70,5 +70,5 @@ def demand_forecast(sales_lines: DataFrame, history_end=None, window_days: int =
     return out.select(
         *KEYS, "fecha", "tipo_negocio", "base_daily_units", wd.alias("weekday_index"),
         ratio.alias("season_ratio"),
-        (F.col("base_daily_units") * wd * ratio).alias("forecast_units"),
+        F.greatest(F.lit(0.0), F.col("base_daily_units") * wd * ratio).alias("forecast_units"),
     )

@@ -34,7 +34,7 @@ def dim_cliente_history(raw_master: DataFrame) -> DataFrame:
     calendar, not by the number of master rows.
     """
     rows = raw_master.where(F.col("codigo_cliente").isNotNull())
-    w_day = Window.partitionBy("codigo_cliente", "fecha").orderBy(*customer_order())
+    w_day = Window.partitionBy("codigo_cliente", "fecha").orderBy(*customer_order(), F.col("direccion").asc_nulls_last())
     daily = (
         rows.withColumn("_r", F.row_number().over(w_day)).where("_r = 1")
         .select("codigo_cliente", "fecha", *TRACKED)

@@ -14,10 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on propagation rounds; pointer jumping converges in about
-# log2 of the longest chain, so this is never reached on real data.
-MAX_ROUNDS = 64
-
 
 def identity_edges(raw_master: DataFrame) -> DataFrame:
     """Distinct (codigo_cliente, hub) pairs, one hub per tax id or phone."""
@@ -29,10 +25,16 @@ def identity_edges(raw_master: DataFrame) -> DataFrame:
     return cuit.unionByName(phone).distinct()
 
 
-def connected_codes(codes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """codigo_cliente and label, the smallest code of its connected component."""
+def connected_codes(codes: DataFrame, edges: DataFrame) -> DataFrame:
+    """codigo_cliente and label, the smallest code of its connected component.
+
+    Rounds go on until no label changes, however long the chains. A code that
+    sees a smaller label also lowers the label of the code its own label names,
+    so whole groups move at once and the rounds grow with the logarithm of the
+    longest chain.
+    """
     labels = codes.select("codigo_cliente", F.col("codigo_cliente").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         hub_min = (
             edges.join(labels, "codigo_cliente")
             .groupBy("hub").agg(F.min("label").alias("hub_label"))
@@ -41,8 +43,10 @@ def connected_codes(codes: DataFrame, edges: DataFrame, max_rounds: int = MAX_RO
             edges.join(hub_min, "hub")
             .groupBy("codigo_cliente").agg(F.min("hub_label").alias("via"))
         )
-        step = labels.join(via_hubs, "codigo_cliente", "left").select(
-            "codigo_cliente", F.least("label", F.coalesce("via", "label")).alias("label")
+        seen = labels.join(via_hubs, "codigo_cliente", "left")
+        hooks = seen.where("via < label").groupBy(F.col("label").alias("_h")).agg(F.min("via").alias("hook"))
+        step = seen.join(hooks, F.col("codigo_cliente") == F.col("_h"), "left").select(
+            "codigo_cliente", F.least("label", "via", "hook").alias("label")
         )
         parent = step.select(F.col("codigo_cliente").alias("_p"), F.col("label").alias("_pl"))
         jumped = step.join(parent, F.col("label") == F.col("_p"), "left").select(
@@ -55,7 +59,6 @@ def connected_codes(codes: DataFrame, edges: DataFrame, max_rounds: int = MAX_RO
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
 
 
 def customer_identity_clusters(raw_master: DataFrame) -> DataFrame:

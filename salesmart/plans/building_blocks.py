@@ -115,10 +115,10 @@ def star_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Every sale with the attributes of its customer, product and branch (NULL when missing)."""
     star = Star(spark, root)
     return M.star_lookup(star.fact_ventas, [
-        (star.dim_cliente, "codigo_cliente", "codigo_cliente",
+        (star.stored_customers, "codigo_cliente", "codigo_cliente",
          {"tipo_negocio": "tipo_negocio", "provincia": "provincia", "ciudad": "ciudad"}),
-        (star.dim_producto, "SKU_codigo", "SKU_codigo", {"SKU_descripcion": "SKU_descripcion"}),
-        (star.dim_sucursal, "codigo_sucursal", "codigo_sucursal", {"distribuidor": "distribuidor"}),
+        (star.stored_products, "SKU_codigo", "SKU_codigo", {"SKU_descripcion": "SKU_descripcion"}),
+        (star.stored_branches, "codigo_sucursal", "codigo_sucursal", {"distribuidor": "distribuidor"}),
     ])
 
 

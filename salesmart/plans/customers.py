@@ -29,7 +29,7 @@ DIM_CLIENTE_HISTORY_SQL = with_views("""
 WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY codigo_cliente, fecha ORDER BY
              fecha_alta DESC NULLS LAST, fecha DESC NULLS LAST, nombre_cliente NULLS LAST,
              tipo_negocio NULLS LAST, provincia NULLS LAST, ciudad NULLS LAST, razon_social NULLS LAST,
-             fecha_alta NULLS LAST, deuda_vencida NULLS LAST, estado NULLS LAST) AS rn
+             fecha_alta NULLS LAST, deuda_vencida NULLS LAST, estado NULLS LAST, direccion NULLS LAST) AS rn
            FROM raw_maestro WHERE codigo_cliente IS NOT NULL) WHERE rn = 1),
 s AS (SELECT *, lag(fecha) OVER w IS NULL
         OR nombre_cliente IS DISTINCT FROM lag(nombre_cliente) OVER w

@@ -132,8 +132,8 @@ SELECT codigo_sucursal, week, prev_week, SKU_codigo, 'left' AS change FROM (
 def orphan_keys_report(spark: SparkSession, root: str) -> DataFrame:
     """Fact sales whose customer, product or branch key is missing from its dimension."""
     star = Star(spark, root)
-    return Q.orphan_keys_report(star.fact_ventas, star.dim_cliente, star.dim_producto,
-                                star.dim_sucursal)
+    return Q.orphan_keys_report(star.fact_ventas, star.stored_customers, star.stored_products,
+                                star.stored_branches)
 
 
 ORPHAN_KEYS_REPORT_SQL = with_views("""

@@ -152,7 +152,7 @@ FROM d
 def volume_pricing(spark: SparkSession, root: str) -> DataFrame:
     """Sales lines with list price and the allowed amount range under volume discounts."""
     star = Star(spark, root)
-    return R.volume_pricing(star.fact_ventas, star.dim_cliente, star.table("lista_precios"))
+    return R.volume_pricing(star.fact_ventas, star.stored_customers, star.table("lista_precios"))
 
 
 _PRICED_CTE = f"""

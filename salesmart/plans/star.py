@@ -1,8 +1,8 @@
 """Lazy access to every layer built from one feed root.
 
 ``Star(spark, root)`` exposes the raw tables, the star schema and the marts
-as DataFrame plans built on first use. Nothing runs until an action; jobs
-that read several layers share one set of plans.
+as DataFrame plans built on first use; jobs that read several layers share one
+set of plans. Only the dimensions that the marts look up are written first.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import marts as M
 from salesmart.operators import warehouse as W
+from salesmart.session import stored
 from salesmart.sources import feeds
 
 
@@ -65,17 +66,33 @@ class Star:
     def dim_fecha(self) -> DataFrame:
         return W.dim_fecha(self.raw_ventas)
 
+    # A dimension built inside the plan of a join is already partitioned by its
+    # key, which keeps Spark from splitting a hot customer's sales. Joins to
+    # sales take these copies, which are written and read back.
+
+    @cached_property
+    def stored_customers(self) -> DataFrame:
+        return stored(self.dim_cliente)
+
+    @cached_property
+    def stored_products(self) -> DataFrame:
+        return stored(self.dim_producto)
+
+    @cached_property
+    def stored_branches(self) -> DataFrame:
+        return stored(self.dim_sucursal)
+
     @cached_property
     def dm_marketing(self) -> DataFrame:
-        return M.dm_marketing(self.fact_ventas, self.dim_cliente, self.dim_producto,
-                              self.dim_sucursal, self.month_names)
+        return M.dm_marketing(self.fact_ventas, self.stored_customers, self.stored_products,
+                              self.stored_branches, self.month_names)
 
     @cached_property
     def dm_logistica(self) -> DataFrame:
-        return M.dm_logistica(self.fact_ventas, self.dim_cliente, self.dim_sucursal,
+        return M.dm_logistica(self.fact_ventas, self.stored_customers, self.stored_branches,
                               self.month_names)
 
     @cached_property
     def dm_finanzas(self) -> DataFrame:
-        return M.dm_finanzas(self.fact_ventas, self.fact_stock, self.dim_cliente,
-                             self.dim_producto, self.dim_sucursal, self.month_names)
+        return M.dm_finanzas(self.fact_ventas, self.fact_stock, self.stored_customers,
+                             self.stored_products, self.stored_branches, self.month_names)

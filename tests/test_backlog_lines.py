@@ -6,6 +6,7 @@ import re
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from salesmart.plans import ingest
 from salesmart.schemas import MASTER, SALES, STOCK
@@ -178,3 +179,10 @@ def test_backlog_load_splits_good_and_rejected(spark, scratch_dir):
     assert dead_rows.count() == bad
     assert dead_rows.columns == ["archivo", "linea", "texto", "motivo"]
     assert spark.read.parquet(raw).columns == SALES.raw_names
+
+
+def test_very_long_quoted_field(spark):
+    # Made-up field for the test: 100,000 characters with doubled quotes.
+    long = 'x""' * 33_334
+    row = spark.createDataFrame([(f'1,"{long}",2',)], "t string").select(L.split_fields(F.col("t")).alias("f")).first()
+    assert [len(f) for f in row["f"]] == [1, len(long) + 2, 1]

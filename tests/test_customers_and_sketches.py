@@ -139,3 +139,13 @@ def test_forecast_shape(spark):
                         for r in rows)
     per_pair = collections.Counter((r["codigo_sucursal"], r["SKU_codigo"]) for r in rows)
     assert set(per_pair.values()) == {7}
+
+
+def test_identity_chain_with_smallest_codes_at_its_ends(spark):
+    # Made-up chain of 500 codes for the test; neighbours share a phone.
+    n = 500
+    order = [1, *range(3, n + 1), 2]
+    rows = [(code, f"p{i + side}") for i, code in enumerate(order) for side in (0, 1)]
+    df = spark.createDataFrame(rows, "codigo_cliente long, telefono string").selectExpr("*", "CAST(NULL AS LONG) AS cuit")
+    got = identity.customer_identity_clusters(df).collect()
+    assert {r["cluster_id"] for r in got} == {1} and len(got) == n
