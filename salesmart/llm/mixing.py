@@ -13,7 +13,9 @@ import heapq
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from .tables import read, stored, with_start
+from salesmart.session import stored
+
+from .tables import read, with_start
 
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
@@ -35,16 +37,19 @@ def source_targets(sizes: dict[str | None, int], weights: dict[str | None, float
     return targets
 
 
-def allot_blocks(targets: dict[str | None, float], most: dict[str | None, int], shards: int, blocks_per_shard: int) -> list[dict[str | None, int]]:
-    """For each shard, how many blocks each source gives it; ``most`` is the number a source can give in all."""
+def allot_blocks(targets: dict[str | None, float], most: dict[str | None, int], blocks: int, shards: int) -> list[dict[str | None, int]]:
+    """For each shard, how many blocks each source gives it; ``most`` is the number a source can give in all.
+
+    The blocks are dealt in turn, so earlier shards may hold one more than later ones.
+    """
     given = dict.fromkeys(targets, 0)
     order = sorted(targets, key=lambda s: (s is None, s or ""))
     heap = [(-targets[s], i) for i, s in enumerate(order) if targets[s] > 0 and most[s] > 0]
     heapq.heapify(heap)
     quotas = []
-    for _ in range(shards):
+    for shard in range(shards):
         quota = dict.fromkeys(targets, 0)
-        for _ in range(blocks_per_shard):
+        for _ in range((blocks + shards - 1 - shard) // shards):
             if not heap:
                 break
             _, i = heap[0]
@@ -81,8 +86,7 @@ def mix_sources(docs: DataFrame, ident: str = "doc_id", text: str = "text", sour
     targets = source_targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(order)})
     block = max(1, sum(sizes.values()) // (SHARDS * BLOCKS_PER_SHARD))
     held = {s: -(-n // block) for s, n in sizes.items()}
-    blocks_per_shard = -(-round(sum(sizes.values()) / block) // SHARDS)
-    quotas = allot_blocks(targets, {s: MOST_REPEATS * n for s, n in held.items()}, SHARDS, blocks_per_shard)
+    quotas = allot_blocks(targets, {s: MOST_REPEATS * n for s, n in held.items()}, round(sum(sizes.values()) / block), SHARDS)
     plan = []
     for s in order:
         repeats, more = divmod(sum(q[s] for q in quotas), max(1, held[s]))

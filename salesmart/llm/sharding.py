@@ -10,7 +10,9 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from .tables import read, stored, with_start
+from salesmart.session import stored
+
+from .tables import read, with_start
 
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16

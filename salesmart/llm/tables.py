@@ -1,13 +1,12 @@
-"""Stored intermediate tables and running sums, shared by the operators."""
+"""Reading tables and running sums, shared by the operators."""
 
 from __future__ import annotations
 
 import math
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from salesmart.session import work_dir
+from salesmart.session import stored
 
 # Rows of one group that share a bin of the running sum, on average, in large tables.
 ROWS_PER_BIN = 100_000
@@ -19,19 +18,6 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    This cuts the lineage, survives lost executors, and leaves the rows
-    without a partitioning, so that a later join can split a hot key. Zstandard
-    frees its buffers with each file; the default codec keeps them outside the
-    heap until a collection, which adds up over many small files.
-    """
-    path = f"{work_dir(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def with_start(rows: DataFrame, group: str, ident: str, value: Column, seed: int, out: str = "start") -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of each group, in a seeded random order.
 

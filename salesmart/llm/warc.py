@@ -18,9 +18,9 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from salesmart.session import work_dir
+from salesmart.session import stored, work_dir
 
-from .tables import read, stored
+from .tables import read
 
 SEGMENT_BYTES = 32 * 1024
 CHUNK_BYTES = 8 * 1024
