@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from salesmart.llm import exact_dedup, language_id, mixing, piece_sampling, simhash
-from salesmart.llm.tables import read, stored
+from salesmart.llm.tables import read
+from salesmart.session import stored
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
