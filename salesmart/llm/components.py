@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, functions as F
 from salesmart.session import stored
 
 
-
 def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
