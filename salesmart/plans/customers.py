@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import history as H
-from salesmart.operators import identity
+from salesmart.operators import debt, identity, routes
 from salesmart.plans.sqlviews import with_views
 from salesmart.plans.star import Star
 from salesmart.schemas import MASTER, DIM_CLIENTE
@@ -47,6 +47,29 @@ FROM v
 """, "raw_maestro")
 
 
+def overdue_debt_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """When each customer's overdue debt began, how high it rose and when it was cleared."""
+    return debt.overdue_debt_episodes(Star(spark, root).raw_maestro)
+
+
+OVERDUE_DEBT_EPISODES_SQL = with_views("""
+WITH d AS (SELECT distribuidor, codigo_cliente, fecha, max(deuda_vencida) AS debt FROM raw_maestro
+           WHERE codigo_cliente IS NOT NULL AND deuda_vencida IS NOT NULL GROUP BY ALL),
+c AS (SELECT a.*, (SELECT min(b.fecha) FROM d b WHERE b.distribuidor = a.distribuidor AND b.fecha > a.fecha
+                   AND b.codigo_cliente = a.codigo_cliente AND b.debt <= 0) AS cleared_fecha
+      FROM d a WHERE a.debt > 0)
+SELECT distribuidor, codigo_cliente, min(fecha) AS start_fecha, max(fecha) AS end_fecha, cleared_fecha,
+       count(*) AS snapshots, max(debt) AS max_debt, arg_max(debt, fecha) AS last_debt
+FROM c GROUP BY distribuidor, codigo_cliente, cleared_fecha
+""", "raw_maestro")
+
+
+def delivery_routes(spark: SparkSession, root: str) -> DataFrame:
+    """The order in which each branch visits its customers on every visit day."""
+    star = Star(spark, root)
+    return routes.delivery_routes(star.raw_maestro, star.dim_sucursal)
+
+
 def upsert_dim_cliente(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """The customer dimension maintained by merging master deliveries in arrival order.
 

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.schemas import FEEDS, MASTER, SALES, STOCK
+from salesmart.session import stored
 from salesmart.sources import lines as L
 from salesmart.sources.feeds import read_table
 
 
 def typed_csv_load(spark: SparkSession, root: str) -> DataFrame:
-    """Strict load of backlog stock drops: bound by header name, failing on any bad value."""
-    return L.strict_load(read_table(spark, root, "feed_lines"), STOCK)
+    """Typed rows of the backlog stock drops without any fault; :func:`refused_stock_drops` names the others."""
+    return L.strict_load(read_table(spark, root, "feed_lines"), STOCK, refused_stock_drops(spark, root))
+
+
+def refused_stock_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Backlog stock drops that :func:`typed_csv_load` leaves out, with the first faulty line and its reason."""
+    return stored(L.refused_drops(read_table(spark, root, "feed_lines"), STOCK))
 
 
 def union_feeds_by_name(spark: SparkSession, root: str) -> DataFrame:

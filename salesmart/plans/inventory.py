@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import inventory as I
 from salesmart.operators import quality as Q
+from salesmart.operators import replenishment
 from salesmart.plans.sqlviews import with_views
 from salesmart.plans.star import Star
 from salesmart.schemas import FEEDS
@@ -37,6 +38,33 @@ FROM a
 """, "fact_stock", "fact_ventas")
 
 
+def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Next week's stock moves between branches, and what has to be bought."""
+    star = Star(spark, root)
+    return replenishment.replenishment_plan(star.fact_stock, star.fact_ventas)
+
+
+REPLENISHMENT_PLAN_SQL = with_views(f"""
+WITH {_DAILY_STOCK_CTE},
+l AS (SELECT codigo_sucursal, SKU_codigo, fecha AS last_fecha, stock FROM ds
+      QUALIFY fecha = max(fecha) OVER (PARTITION BY codigo_sucursal, SKU_codigo)),
+n AS (SELECT l.codigo_sucursal AS b, l.SKU_codigo AS s, floor((l.codigo_sucursal - 1) / 25) AS d,
+             l.stock - greatest(0, ceil(coalesce(sum(du.units), 0) / 4))::BIGINT AS balance
+      FROM l LEFT JOIN du ON du.codigo_sucursal = l.codigo_sucursal AND du.SKU_codigo = l.SKU_codigo
+                         AND du.fecha BETWEEN l.last_fecha - 27 AND l.last_fecha
+      WHERE l.stock IS NOT NULL GROUP BY l.codigo_sucursal, l.SKU_codigo, l.stock),
+g AS (SELECT *, sum(balance) OVER (PARTITION BY d, s ORDER BY b) AS upto FROM n WHERE balance > 0),
+r AS (SELECT *, sum(-balance) OVER (PARTITION BY d, s ORDER BY b) AS upto FROM n WHERE balance < 0),
+m AS (SELECT r.b AS codigo_sucursal, r.s AS SKU_codigo, g.b AS from_sucursal,
+             (least(r.upto, g.upto) - greatest(r.upto + r.balance, g.upto - g.balance))::BIGINT AS units
+      FROM r JOIN g ON r.d = g.d AND r.s = g.s AND r.upto > g.upto - g.balance AND g.upto > r.upto + r.balance)
+SELECT * FROM m
+UNION ALL
+SELECT b, s, NULL, (-balance - coalesce((SELECT sum(units) FROM m WHERE codigo_sucursal = b AND SKU_codigo = s), 0))::BIGINT AS u
+FROM r WHERE -balance > coalesce((SELECT sum(units) FROM m WHERE codigo_sucursal = b AND SKU_codigo = s), 0)
+""", "fact_stock", "fact_ventas")
+
+
 def stockout_days(spark: SparkSession, root: str) -> DataFrame:
     """Zero-stock days per branch and SKU and how many still had sales."""
     star = Star(spark, root)

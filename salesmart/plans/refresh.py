@@ -13,15 +13,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import marts as M
 from salesmart.operators import warehouse as W
 from salesmart.schemas import FEEDS, MASTER, SALES, STOCK
 from salesmart.plans.sqlviews import with_views
 from salesmart.session import work_dir
-from salesmart.sources import feeds
+from salesmart.sources import csvdrops, feeds
 
 # Tables of each layer in build order.
 RAW_TABLES = [f"raw.{spec.raw_table}" for spec in FEEDS]
@@ -65,13 +67,9 @@ class Publisher:
         return stored
 
 
-def refresh(spark: SparkSession, feeds_root: str, warehouse_root: str) -> DataFrame:
-    """Run the three layers in dependency order; one row per table written with its row count."""
-    pub = Publisher(spark, warehouse_root)
-    raw = {}
-    for spec in (SALES, STOCK, MASTER):
-        feed = feeds.read_table(spark, feeds_root, spec.feed_table)
-        raw[spec.name] = pub.publish(f"raw.{spec.raw_table}", feeds.raw_from_feed(feed, spec))
+def refresh(raw_tables: dict[str, DataFrame], pub: Publisher) -> dict[str, DataFrame]:
+    """Publish the three layers in dependency order from each feed's raw rows; returns the stored tables."""
+    raw = {spec.name: pub.publish(f"raw.{spec.raw_table}", raw_tables[spec.name]) for spec in (SALES, STOCK, MASTER)}
 
     fv = pub.publish("dwh.fact_ventas", date_ordered(W.fact_ventas(raw["ventas"]), "codigo_sucursal"))
     fs = pub.publish("dwh.fact_stock", date_ordered(W.fact_stock(raw["stock"]), "codigo_sucursal"))
@@ -84,7 +82,30 @@ def refresh(spark: SparkSession, feeds_root: str, warehouse_root: str) -> DataFr
     pub.publish("dms.dm_logistica", M.dm_logistica(fv, dc, ds))
     pub.publish("dms.dm_finanzas", M.dm_finanzas(fv, fs, dc, dp, ds))
 
-    return spark.createDataFrame(pub.written, "table string, rows bigint")
+    return {name: pub.spark.table(name) for name, _ in pub.written}
+
+
+def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, units and amount of each table, to reconcile a refresh with its source.
+
+    Units are those sold, or those in stock where a table has no sales.
+    """
+    def totals(name: str, df: DataFrame) -> DataFrame:
+        units = next((c for c in ("venta_unidades", "Stock_unidades") if c in df.columns), None)
+        amount = "venta_importe" if "venta_importe" in df.columns else None
+        return df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.col(units) if units else F.lit(None).cast("bigint")).alias("units"),
+            F.sum(F.col(amount) if amount else F.lit(None).cast("double")).alias("amount"),
+        ).select(F.lit(name).alias("table"), "rows", "units", "amount")
+
+    return reduce(DataFrame.unionByName, [totals(name, df) for name, df in tables.items()])
+
+
+def refresh_from_drops(spark: SparkSession, drops_root: str, warehouse_root: str) -> DataFrame:
+    """Refresh every layer from folders of CSV drops, one per feed below ``drops_root``; returns control totals."""
+    raw = {spec.name: csvdrops.raw_from_drops(spark, f"{drops_root.rstrip('/')}/{spec.folder}", spec) for spec in FEEDS}
+    return control_totals(refresh(raw, Publisher(spark, warehouse_root)))
 
 
 def overwrite_table(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
@@ -112,10 +133,29 @@ def warehouse_refresh(spark: SparkSession, root: str, warehouse_root: str | None
     Without ``warehouse_root`` the tables go under the session's shared
     checkpoint folder.
     """
-    return refresh(spark, root, warehouse_root or f"{work_dir(spark)}/warehouse")
+    pub = Publisher(spark, warehouse_root or f"{work_dir(spark)}/warehouse")
+    refresh({spec.name: feeds.load_raw(spark, root, spec) for spec in FEEDS}, pub)
+    return spark.createDataFrame(pub.written, "table string, rows bigint")
 
 
 
+CONTROL_TOTALS_SQL = with_views("""
+SELECT 'raw.archivos_ventaclientes' AS "table", count(*) AS "rows", sum(venta_unidades)::BIGINT AS units,
+       sum(venta_importe) AS amount FROM raw_ventas
+UNION ALL SELECT 'raw.archivos_stock', count(*), sum(Stock_unidades)::BIGINT, NULL FROM raw_stock
+UNION ALL SELECT 'raw.archivos_maestro', count(*), NULL, NULL FROM raw_maestro
+UNION ALL SELECT 'dwh.fact_ventas', count(*), sum(venta_unidades)::BIGINT, sum(venta_importe) FROM fact_ventas
+UNION ALL SELECT 'dwh.fact_stock', count(*), sum(Stock_unidades)::BIGINT, NULL FROM fact_stock
+UNION ALL SELECT 'dwh.dim_cliente', count(*), NULL, NULL FROM dim_cliente
+UNION ALL SELECT 'dwh.dim_producto', count(*), NULL, NULL FROM dim_producto
+UNION ALL SELECT 'dwh.dim_fecha', count(*), NULL, NULL FROM dim_fecha
+UNION ALL SELECT 'dwh.dim_sucursal', count(*), NULL, NULL FROM dim_sucursal
+UNION ALL SELECT 'dms.dm_marketing', count(*), sum(venta_unidades)::BIGINT, sum(venta_importe) FROM dm_marketing
+UNION ALL SELECT 'dms.dm_logistica', count(*), sum(venta_unidades)::BIGINT, NULL FROM dm_logistica
+UNION ALL SELECT 'dms.dm_finanzas', count(*), sum(venta_unidades)::BIGINT, sum(venta_importe) FROM dm_finanzas
+""", "raw_ventas", "raw_stock", "raw_maestro", "fact_ventas", "fact_stock", "dim_cliente",
+    "dim_producto", "dim_fecha", "dim_sucursal", "dm_marketing", "dm_logistica", "dm_finanzas")
+
 WAREHOUSE_REFRESH_SQL = with_views("""
 SELECT 'raw.archivos_ventaclientes' AS "table", count(*) AS "rows" FROM raw_ventas
 UNION ALL SELECT 'raw.archivos_stock', count(*) FROM raw_stock

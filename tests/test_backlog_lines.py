@@ -114,41 +114,63 @@ def test_quarantine_matches_brute_force(spark):
     assert any(e[-1] is not None for e in expected) and any(e[-1] is None for e in expected)
 
 
-def test_strict_load_names_file_and_line(spark):
-    with pytest.raises(L.BadDropError, match=r"Archivos_Stock/.* line \d+"):
-        ingest.typed_csv_load(spark, data_root("sf0.01"))
+STOCK_HEADER = "SKU_codigo,codigo_sucursal,fecha_cierre_comercial,SKU_descripcion,Stock_unidades,unidad"
+
+
+def _backlog(spark, files):
+    """Backlog lines of files given as path: lines, the first being line 1."""
+    return spark.createDataFrame([
+        Row(archivo=path, linea=i, texto=text, recibido=dt.datetime(2025, 6, 1))
+        for path, texts in files.items() for i, text in enumerate(texts, 1)
+    ])
+
+
+def _strict(lines):
+    refused = L.refused_drops(lines, STOCK)
+    return [tuple(r) for r in L.strict_load(lines, STOCK, refused).collect()], {tuple(r) for r in refused.collect()}
 
 
 def test_strict_load_of_clean_drops(spark):
     # Made-up drop for the test: a reordered header and a quoted description.
-    rows = [
-        Row(archivo="Archivos_Stock/Distribuidor_1/StockPeriodo_2025-05-31.csv", linea=1,
-            texto="SKU_codigo,codigo_sucursal,fecha_cierre_comercial,SKU_descripcion,Stock_unidades,unidad",
-            recibido=dt.datetime(2025, 6, 1)),
-        Row(archivo="Archivos_Stock/Distribuidor_1/StockPeriodo_2025-05-31.csv", linea=2,
-            texto='ABC-12345-01,26,2025-05-31,"Jugo ""A"", 1 L",-3,UNI', recibido=dt.datetime(2025, 6, 1)),
-        Row(archivo="Archivos_Stock/Distribuidor_1/StockPeriodo_2025-05-31.csv", linea=3,
-            texto="", recibido=dt.datetime(2025, 6, 1)),
-        Row(archivo="Archivos_Stock/Distribuidor_1/StockPeriodo_2025-05-31.csv", linea=4,
-            texto="ABC-12345-02,,,,,", recibido=dt.datetime(2025, 6, 1)),
-    ]
-    got = [tuple(r) for r in L.strict_load(spark.createDataFrame(rows), STOCK).collect()]
+    rows, refused = _strict(_backlog(spark, {"Archivos_Stock/Distribuidor_1/StockPeriodo_2025-05-31.csv": [
+        STOCK_HEADER, 'ABC-12345-01,26,2025-05-31,"Jugo ""A"", 1 L",-3,UNI', "", "ABC-12345-02,,,,,", "ABC-12345-02,,,,,",
+    ]}))
     d = dt.date(2025, 5, 31)
-    assert sorted(got, key=str) == sorted([
-        (26, d, "ABC-12345-01", 'Jugo "A", 1 L', -3, "UNI", "Distribuidor_1", d),
-        (None, None, "ABC-12345-02", None, None, None, "Distribuidor_1", d),
-    ], key=str)
-
-
-def test_strict_load_rejects_unknown_header(spark):
-    # Made-up drop for the test: an extra column in the header.
-    rows = [
-        Row(archivo="Archivos_Stock/Distribuidor_1/S_2025-05-31.csv", linea=1,
-            texto="codigo_sucursal,fecha_cierre_comercial,SKU_codigo,SKU_descripcion,Stock_unidades,unidad,x",
-            recibido=dt.datetime(2025, 6, 1)),
-    ]
-    with pytest.raises(L.BadDropError, match="line 1: header"):
-        L.strict_load(spark.createDataFrame(rows), STOCK)
+    empty = (None, None, "ABC-12345-02", None, None, None, "Distribuidor_1", d)
+    assert_rows_equal(rows, [
+        (26, d, "ABC-12345-01", 'Jugo "A", 1 L', -3, "UNI", "Distribuidor_1", d), empty, empty])
+    assert refused == set()
+
+
+def test_strict_load_leaves_out_whole_files(spark):
+    # Made-up drops for the test, each with another fault; only the last file is clean.
+    good = "A,26,2025-05-31,x,1,UNI"
+    folder = "Archivos_Stock/Distribuidor_1/"
+    files = {
+        "value_2025-05-01.csv": [STOCK_HEADER, good, "A,26,2025-05-31,x,abc,UNI", "A,26,31/05/2025,x,1,UNI"],
+        "short_2025-05-02.csv": [STOCK_HEADER, good, "A,26"],
+        "extra_2025-05-03.csv": [STOCK_HEADER + ",x", good + ",1"],
+        "twice_2025-05-04.csv": [STOCK_HEADER.replace("unidad", "SKU_codigo"), good],
+        "undated.csv": [STOCK_HEADER],
+        "clean_2025-05-05.csv": [STOCK_HEADER, good],
+    }
+    lines = _backlog(spark, {folder + name: texts for name, texts in files.items()})
+    headless = folder + "headless_2025-05-06.csv"
+    lines = lines.union(spark.createDataFrame([Row(headless, 2, good, dt.datetime(2025, 6, 1))], lines.schema))
+    rows, refused = _strict(lines)
+    assert [r[-1] for r in rows] == [dt.date(2025, 5, 5)]
+    assert refused == {
+        (folder + "value_2025-05-01.csv", 3, "Stock_unidades"), (folder + "short_2025-05-02.csv", 3, "fields"),
+        (folder + "extra_2025-05-03.csv", 1, "header"), (folder + "twice_2025-05-04.csv", 1, "header"),
+        (folder + "undated.csv", 1, "path"), (headless, 1, "header"),
+    }
+
+
+def test_strict_load_of_the_backlog_is_whole(spark):
+    lines = spark.read.parquet(f"{data_root('sf0.01')}/feed_lines.parquet")
+    refused = ingest.refused_stock_drops(spark, data_root("sf0.01"))
+    accepted = L.feed_files(lines, STOCK.folder).join(refused, "archivo", "left_anti").where("linea > 1 AND texto <> ''")
+    assert ingest.typed_csv_load(spark, data_root("sf0.01")).count() == accepted.count() > 0 < refused.count()
 
 
 def test_header_layouts(spark):
