@@ -15,7 +15,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import marts as M
@@ -23,7 +23,7 @@ from salesmart.operators import warehouse as W
 from salesmart.schemas import FEEDS, MASTER, SALES, STOCK
 from salesmart.plans.sqlviews import with_views
 from salesmart.session import work_dir
-from salesmart.sources import csvdrops, feeds
+from salesmart.sources import batches, csvdrops, feeds
 
 # Tables of each layer in build order.
 RAW_TABLES = [f"raw.{spec.raw_table}" for spec in FEEDS]
@@ -67,6 +67,11 @@ class Publisher:
         return stored
 
 
+def location(spark: SparkSession, name: str) -> str:
+    """The folder of the version that the catalog's table points at."""
+    return spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
 def refresh(raw_tables: dict[str, DataFrame], pub: Publisher) -> dict[str, DataFrame]:
     """Publish the three layers in dependency order from each feed's raw rows; returns the stored tables."""
     raw = {spec.name: pub.publish(f"raw.{spec.raw_table}", raw_tables[spec.name]) for spec in (SALES, STOCK, MASTER)}
@@ -108,6 +113,47 @@ def refresh_from_drops(spark: SparkSession, drops_root: str, warehouse_root: str
     return control_totals(refresh(raw, Publisher(spark, warehouse_root)))
 
 
+def apply_deliveries(
+    spark: SparkSession, deliveries: dict[str, DataFrame], warehouse_root: str
+) -> dict[str, DataFrame]:
+    """Merge each feed's new deliveries into the warehouse and publish its tables again; returns them.
+
+    Delivered rows are stored under ``warehouse_root`` once, whole batches at a
+    time. The tables are built from what is stored there, since a changed
+    dimension row also changes old mart rows. After a stop, the same call
+    finishes the work; applied twice, it changes nothing.
+    """
+    raw = {}
+    for spec in FEEDS:
+        path = f"{warehouse_root.rstrip('/')}/deliveries/{spec.raw_table}"
+        batches.merge_deliveries(deliveries[spec.name], spec, path)
+        raw[spec.name] = feeds.raw_from_feed(batches.read_deliveries(spark, path, spec), spec)
+    return refresh(raw, Publisher(spark, warehouse_root))
+
+
+def table_changes(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Row counts before and after, and whole rows added and removed, repeated rows counted each time."""
+    both = old.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
+    counts = both.groupBy(*old.columns).agg(
+        F.count_if(F.col("_new") == 0).alias("_before"), F.count_if(F.col("_new") == 1).alias("_after"))
+    more = F.col("_after") - F.col("_before")
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    return counts.agg(
+        total(F.col("_before")).alias("rows_before"), total(F.greatest(more, F.lit(0))).alias("added"),
+        total(F.greatest(-more, F.lit(0))).alias("removed"), total(F.col("_after")).alias("rows_after"),
+    ).select(F.lit(name).alias("table"), "*")
+
+
+def refresh_new_deliveries(spark: SparkSession, deliveries: dict[str, DataFrame], warehouse_root: str) -> DataFrame:
+    """Bring all tables up to date with new deliveries and report what changed in each."""
+    old = {name: spark.read.parquet(location(spark, name)) for name in RAW_TABLES + DWH_TABLES + DMS_TABLES}
+    new = apply_deliveries(spark, deliveries, warehouse_root)
+    return reduce(DataFrame.unionByName, [table_changes(name, old[name], new[name]) for name in old])
+
+
 def overwrite_table(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Publish the raw sales table as a new version of ``raw.archivos_ventaclientes``.
 
