@@ -1,8 +1,8 @@
 """Retail rules as column expressions: product classification, seasons and factors.
 
 The rule tables are small and fixed, so each lookup is a CASE expression that
-stays inside whole-stage codegen instead of a join. The values are the
-business rules of the distributor simulator; they are replaceable inputs.
+stays inside whole-stage codegen instead of a join. The values are
+the wholesale business's own rules.
 """
 
 from __future__ import annotations

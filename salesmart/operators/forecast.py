@@ -9,7 +9,7 @@ The forecast multiplies three factors, each computed from the sales fact:
 * a season ratio: the demand factor of the product type in the target day's
   season over the factor in the season the history window ends in.
 
-Every factor is a grouped aggregate; the forecast rows are generated per
+Every factor is a grouped aggregate over daily sums, which are stored once; the forecast rows are generated per
 (branch, SKU) with ``sequence`` over the horizon, not by a join to a calendar.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import rules as R
 from salesmart.functions.calendar import weekday_number
-from salesmart.operators.lookups import broadcast_if_small
+from salesmart.session import stored
 
 KEYS = ["codigo_sucursal", "SKU_codigo"]
 
@@ -32,17 +32,20 @@ def demand_forecast(sales_lines: DataFrame, history_end=None, window_days: int =
     ``sales_lines`` holds codigo_sucursal, SKU_codigo, fecha, venta_unidades,
     tipo_negocio and SKU_descripcion, one row per fact sale.
     """
-    rows = sales_lines.where(F.col("SKU_codigo").isNotNull() & F.col("codigo_sucursal").isNotNull())
-    sales = rows
+    sales = stored(
+        sales_lines.where(F.col("SKU_codigo").isNotNull() & F.col("codigo_sucursal").isNotNull())
+        .groupBy(*KEYS, "tipo_negocio", "fecha")
+        .agg(F.sum("venta_unidades").alias("venta_unidades"), F.max("SKU_descripcion").alias("SKU_descripcion"))
+    )
     end = (
         F.lit(history_end) if history_end is not None
-        else F.lit(rows.agg(F.max("fecha")).first()[0])
+        else F.lit(sales.agg(F.max("fecha")).first()[0])
     )
     start = F.date_sub(end, window_days - 1)
     recent = sales.where((F.col("fecha") >= start) & (F.col("fecha") <= end))
     base = recent.groupBy(*KEYS).agg(
         (F.coalesce(F.sum("venta_unidades"), F.lit(0)) / F.lit(float(window_days))).alias("base_daily_units"),
-        F.first("SKU_descripcion", ignorenulls=True).alias("_desc"),
+        F.max("SKU_descripcion").alias("_desc"),
     )
     main_type = (
         recent.groupBy(*KEYS, "tipo_negocio")
@@ -50,23 +53,21 @@ def demand_forecast(sales_lines: DataFrame, history_end=None, window_days: int =
         .groupBy(*KEYS).agg(F.max(F.struct("_u", "tipo_negocio")).alias("_m"))
         .select(*KEYS, F.col("_m.tipo_negocio").alias("tipo_negocio"))
     )
-    by_day = sales.groupBy("tipo_negocio", weekday_number(F.col("fecha")).alias("_wd")).agg(
-        F.coalesce(F.sum("venta_unidades"), F.lit(0)).alias("_u"))
-    totals = by_day.groupBy(F.col("tipo_negocio").alias("_tt")).agg(F.sum("_u").alias("_t"))
-    index = by_day.join(totals, F.col("tipo_negocio").eqNullSafe(F.col("_tt"))).select(
-        F.col("tipo_negocio").alias("_ti"), F.col("_wd").alias("_iwd"),
-        F.when(F.col("_t") > 0, F.col("_u") * 7.0 / F.col("_t")).otherwise(F.lit(1.0)).alias("weekday_index"),
+    units = F.coalesce(F.col("venta_unidades"), F.lit(0))
+    weekday = weekday_number(F.col("fecha"))
+    by_type = sales.groupBy(F.col("tipo_negocio").alias("_type")).agg(
+        F.sum(units).alias("_total"),
+        F.array(*[F.sum(F.when(weekday == d, units).otherwise(0)) for d in range(1, 8)]).alias("_by_weekday"),
     )
     days = base.join(main_type, KEYS, "left").select(
         *KEYS, "tipo_negocio", "base_daily_units", "_desc",
         F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days))).alias("fecha"),
     )
-    days = days.withColumn("_wd", weekday_number(F.col("fecha")))
     ptype = R.product_type(F.col("_desc"))
     ratio = R.seasonal_factor(R.season(F.col("fecha")), ptype) / R.seasonal_factor(R.season(end), ptype)
-    out = days.join(broadcast_if_small(index), F.col("tipo_negocio").eqNullSafe(F.col("_ti"))
-                    & (F.col("_wd") == F.col("_iwd")), "left")
-    wd = F.coalesce(F.col("weekday_index"), F.lit(1.0))
+    out = days.join(by_type, F.col("tipo_negocio").eqNullSafe(F.col("_type")), "left")
+    share = F.element_at("_by_weekday", weekday.cast("int")) / F.col("_total")
+    wd = F.when(F.col("_total") > 0, share * 7.0).otherwise(F.lit(1.0))
     return out.select(
         *KEYS, "fecha", "tipo_negocio", "base_daily_units", wd.alias("weekday_index"),
         ratio.alias("season_ratio"),

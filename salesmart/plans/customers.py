@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import history as H
 from salesmart.operators import debt, identity, routes
+from salesmart.plans.refresh import publish
 from salesmart.plans.sqlviews import with_views
 from salesmart.plans.star import Star
 from salesmart.schemas import MASTER, DIM_CLIENTE
@@ -21,8 +22,8 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_cliente_history(spark: SparkSession, root: str) -> DataFrame:
-    """Customer attribute history as validity periods, one version per change."""
-    return H.dim_cliente_history(Star(spark, root).raw_maestro)
+    """Customer attributes as validity periods, one version per change, published as ``dwh.dim_cliente_history``."""
+    return publish(spark, "dwh.dim_cliente_history", H.dim_cliente_history(Star(spark, root).raw_maestro))
 
 
 DIM_CLIENTE_HISTORY_SQL = with_views("""
@@ -75,7 +76,8 @@ def upsert_dim_cliente(spark: SparkSession, root: str, batches: int = 4) -> Data
 
     Deliveries are cut into ``batches`` consecutive arrival windows; each is
     merged into the dimension left by the previous one, a redelivered object
-    replacing its earlier candidates. The result equals a full rebuild.
+    replacing its earlier candidates. The result equals a full rebuild and is
+    published as ``dwh.dim_cliente``.
     """
     ensure_checkpoint_dir(spark)
     feed = feeds.read_table(spark, root, MASTER.feed_table)
@@ -90,7 +92,7 @@ def upsert_dim_cliente(spark: SparkSession, root: str, batches: int = 4) -> Data
             candidates = H.customer_candidates(delivery.limit(0))
         dim, candidates = H.upsert_customers(dim, candidates, delivery)
         dim, candidates = dim.checkpoint(), candidates.checkpoint()
-    return dim.select(*DIM_CLIENTE)
+    return publish(spark, "dwh.dim_cliente", dim.select(*DIM_CLIENTE))
 
 
 def _arrival_bounds(feed: DataFrame, batches: int) -> list:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.plans.refresh import append
 from salesmart.schemas import FEEDS, MASTER, SALES, STOCK
 from salesmart.session import stored
 from salesmart.sources import lines as L
@@ -57,8 +58,10 @@ def signups(events: DataFrame) -> DataFrame:
 
 
 def staging_users(spark: SparkSession, root: str) -> DataFrame:
-    """Normalised users from signup events, ready to append to the staging users table."""
-    return signups(read_table(spark, root, "raw_events"))
+    """Append the normalised users of the signup events to ``staging.users`` and return them."""
+    users = signups(read_table(spark, root, "raw_events"))
+    append(spark, "staging.users", users)
+    return users
 
 
 STAGING_USERS_SQL = """
@@ -70,7 +73,7 @@ FROM raw_events WHERE event_type = 'signup'
 
 def signup_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily signups, distinct users and distinct e-mails from the staged users."""
-    users = staging_users(spark, root).where(F.col("created_at").isNotNull())
+    users = signups(read_table(spark, root, "raw_events")).where(F.col("created_at").isNotNull())
     return users.groupBy(F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("signups"),
         F.countDistinct("user_id").alias("users"),
@@ -85,11 +88,6 @@ FROM ({STAGING_USERS_SQL}) WHERE created_at IS NOT NULL GROUP BY ALL
 """
 
 
-def append_staging_users(spark: SparkSession, events: DataFrame, table_path: str) -> None:
-    """Append staged users to the Parquet table at ``table_path``."""
-    signups(events).write.mode("append").parquet(table_path)
-
-
 def load_sales_backlog(lines: DataFrame, raw_path: str, dead_letter_path: str) -> None:
     """Append good backlog sales lines to the raw sales table and rejects to a dead-letter table.
 

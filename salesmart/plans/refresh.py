@@ -50,11 +50,10 @@ class Publisher:
         self.root = root.rstrip("/")
         self.run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
         self.written: list[tuple[str, int]] = []
-        for layer in ("raw", "dwh", "dms"):
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         layer, table = name.split(".")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         path = f"{self.root}/{layer}/{table}/version={self.run}"
         df.write.mode("errorifexists").parquet(path)
         if self.spark.catalog.tableExists(name):
@@ -67,6 +66,19 @@ class Publisher:
         return stored
 
 
+def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Replace one table with ``df`` in the session's shared work folder and read it back."""
+    return Publisher(spark, f"{work_dir(spark)}/warehouse").publish(name, df)
+
+
+def append(spark: SparkSession, name: str, df: DataFrame) -> None:
+    """Add the rows of ``df`` to a table, which is made when it doesn't exist."""
+    if spark.catalog.tableExists(name):
+        df.write.insertInto(name)
+    else:
+        publish(spark, name, df)
+
+
 def location(spark: SparkSession, name: str) -> str:
     """The folder of the version that the catalog's table points at."""
     return spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first()["data_type"]

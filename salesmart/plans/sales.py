@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import sales as S
+from salesmart.plans.refresh import publish
 from salesmart.plans.sqlviews import with_views
 from salesmart.plans.star import Star
 
 
 def sales_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Daily lines, units, amount and distinct customers per business date."""
-    return S.sales_summary(Star(spark, root).fact_ventas)
+    """Daily lines, units, amount and distinct customers per date, published as ``datamart.sales_summary``."""
+    return publish(spark, "datamart.sales_summary", S.sales_summary(Star(spark, root).fact_ventas))
 
 
 SALES_SUMMARY_SQL = with_views("""

@@ -1,13 +1,14 @@
 """Identity clusters, incremental dimension, history, baskets and sketches."""
 
 import collections
+import datetime as dt
 
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from salesmart.operators import identity
-from salesmart.plans import customers, patterns, warehouse
+from salesmart.operators import forecast, identity, sales
+from salesmart.plans import customers, ingest, patterns, sales as sales_jobs, warehouse
 from salesmart.plans.star import Star
 
 from compare import assert_rows_equal, assert_same_rows
@@ -133,14 +134,46 @@ def test_approx_top_skus(spark):
 
 
 def test_forecast_shape(spark):
-    df = patterns.demand_forecast(spark, ROOT, horizon_days=7)
-    rows = df.collect()
-    assert rows and all(r["forecast_units"] is None or r["forecast_units"] >= 0 or r["base_daily_units"] < 0
-                        for r in rows)
+    rows = patterns.demand_forecast(spark, ROOT, horizon_days=7).collect()
+    assert rows and all(r["forecast_units"] >= 0 for r in rows)
     per_pair = collections.Counter((r["codigo_sucursal"], r["SKU_codigo"]) for r in rows)
     assert set(per_pair.values()) == {7}
 
 
+def test_forecast_by_hand(spark):
+    # Made-up sales: 21 units on a Sunday and 7 on a Monday, so one unit a day over 28 days.
+    lines = spark.createDataFrame([
+        (26, "A", dt.date(2025, 8, 31), 20, "Kiosco", "Jugo"), (26, "A", dt.date(2025, 8, 31), 1, "Kiosco", "Jugo"),
+        (26, "A", dt.date(2025, 8, 25), 7, "Kiosco", "Jugo"),
+    ], "codigo_sucursal long, SKU_codigo string, fecha date, venta_unidades long, tipo_negocio string, SKU_descripcion string")
+    rows = forecast.demand_forecast(lines, horizon_days=7).orderBy("fecha").collect()
+    spring = 1.1 / 0.7  # beverages: demand in September over demand in August
+    want = [1.75 * spring, 0, 0, 0, 0, 0, 5.25 * spring]  # Monday to Sunday
+    assert [r["forecast_units"] for r in rows] == pytest.approx(want)
+
+
+def test_visit_days_by_hand(spark):
+    # Made-up customer, visited on Mondays since the latest snapshot; it bought on two Mondays and a Tuesday.
+    master = spark.createDataFrame(
+        [(1001, "02", dt.date(2025, 5, 1)), (1001, "01", dt.date(2025, 5, 2)), (1001, "x", dt.date(2025, 5, 3))],
+        "codigo_cliente long, dias_visita string, fecha date")
+    days = [dt.date(2025, 6, 2), dt.date(2025, 6, 2), dt.date(2025, 6, 9), dt.date(2025, 6, 10)]
+    bought = spark.createDataFrame([(1001, d) for d in days] + [(1002, days[0])], "codigo_cliente long, fecha date")
+    got = [tuple(r) for r in sales.visit_day_compliance(bought, sales.visit_days(master)).collect()]
+    assert got == [(1001, 1, 3, 2, pytest.approx(2 / 3))]
+
+
+def test_stored_results_after_two_runs(spark):
+    for job, table in ((sales_jobs.sales_summary, "datamart.sales_summary"),
+                       (customers.dim_cliente_history, "dwh.dim_cliente_history")):
+        for _ in range(2):
+            assert_rows_equal(job(spark, ROOT).collect(), spark.table(table).collect())
+    users = ingest.staging_users(spark, ROOT).count()
+    before = spark.table("staging.users").count()
+    ingest.staging_users(spark, ROOT)
+    assert spark.table("staging.users").count() == before + users > users > 0
+
+
 def test_identity_chain_with_smallest_codes_at_its_ends(spark):
     # Made-up chain of 500 codes for the test; neighbours share a phone.
     n = 500
