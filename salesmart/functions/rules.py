@@ -124,11 +124,6 @@ def business_attribute(business: Column, attribute: str) -> Column:
     return lookup(business, mapping, OTHER_BUSINESS[attribute])
 
 
-def business_decimal(business: Column, attribute: str, dtype: str) -> Column:
-    """A business attribute held as exact decimal text, cast to ``dtype``."""
-    return business_attribute(business, attribute).cast(dtype)
-
-
 def season(d: Column) -> Column:
     m = F.month(d)
     expr = None

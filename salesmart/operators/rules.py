@@ -1,8 +1,7 @@
 """Retail rules applied to a user's tables.
 
-The distributor simulator drew random values from rule-based ranges. Here
-each rule returns the range itself and flags rows that fall outside it, so
-the same rules check real feeds. All rules are column expressions: they add
+Each rule gives the range that the business expects and flags rows that fall
+outside it. All rules are column expressions: they add
 columns to whatever rows they are given without any shuffle.
 """
 

@@ -3,7 +3,9 @@ shuffle, filters and column pruning reach the scan, keys unique, counts kept."""
 
 import pytest
 
+from salesmart.operators.marts import star_lookup
 from salesmart.plans import customers, inventory, patterns, rules, sales, warehouse
+from salesmart.session import stored
 
 from conftest import data_root
 
@@ -71,3 +73,26 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_a_hot_customer_is_split_over_tasks(spark):
+    # Made-up sales: customer 1 has half of all lines. Low limits make Spark treat them as a large table's.
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {key: spark.conf.get(key, None) for key in limits}
+    for key, value in limits.items():
+        spark.conf.set(key, value)
+    try:
+        lines = spark.range(0, 200_000, 1, 8).selectExpr(
+            "IF(id % 2 = 0, 1, id) AS codigo_cliente", "uuid() AS condicion_venta")
+        customers = stored(spark.range(200_000).selectExpr("id AS codigo_cliente", "string(id) AS estado"))
+        joined = star_lookup(stored(lines), [(customers, "codigo_cliente", "codigo_cliente", {"estado": "estado"})])
+        joined.collect()
+        assert "skew=true" in _plan(joined)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
