@@ -63,16 +63,17 @@ def work_dir(spark: SparkSession) -> str:
     return ensure_checkpoint_dir(spark).rstrip("/") + "/tables"
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, **options: str | int) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     This cuts the lineage, survives lost executors, and leaves the rows
     without a partitioning, so that a later join can split a hot key. Zstandard
     frees its buffers with each file; the default codec keeps them outside the
-    heap until a collection, which adds up over many small files.
+    heap until a collection, which adds up over many small files. ``options``
+    go to the Parquet writer.
     """
     path = f"{work_dir(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path, compression="zstd")
+    df.write.options(**options).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
