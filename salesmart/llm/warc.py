@@ -62,17 +62,22 @@ def _record(headers: dict[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block
 
 
-def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int | None, segment_bytes: int) -> list[bytes]:
-    """The records of a page: one revisit, one response, or a response and its continuations."""
+def page_records(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, segment_bytes: int) -> list[bytes]:
+    """The records of a page: one revisit, one response, or a response and its continuations.
+
+    A record is named by its page and payload, so pages that share an id are
+    told apart, and a revisit can name the record it refers to.
+    """
+    digest = payload_digest(payload)
     shared = {
-        "WARC-Type": "response", "WARC-Record-ID": f"<urn:page:{page_id}>", "WARC-Date": CAPTURED,
+        "WARC-Type": "response", "WARC-Record-ID": f"<urn:page:{page_id}:{digest}>", "WARC-Date": CAPTURED,
         "WARC-Target-URI": None if url is None else quote(url, safe=":/?#[]@!$&'()*+,;=%"),
-        "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
+        "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
     }
     if refers_to is not None:
         block = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload)
-        return [_record(shared | {"WARC-Type": "revisit", "WARC-Refers-To": f"<urn:page:{refers_to}>"}, block)]
+        return [_record(shared | {"WARC-Type": "revisit", "WARC-Refers-To": f"<urn:page:{refers_to}:{digest}>"}, block)]
     block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + _chunked(payload)
     if len(block) <= segment_bytes:
         return [_record(shared, block)]
@@ -80,7 +85,7 @@ def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int |
     out = [_record(shared | {"WARC-Segment-Number": 1}, pieces[0])]
     for n, piece in enumerate(pieces[1:], 2):
         out.append(_record({
-            "WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page_id}:{n}>", "WARC-Date": CAPTURED,
+            "WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page_id}:{digest}:{n}>", "WARC-Date": CAPTURED,
             "WARC-Segment-Origin-ID": shared["WARC-Record-ID"], "WARC-Segment-Number": n,
             "WARC-Segment-Total-Length": len(block) if n == len(pieces) else None,
         }, piece))
@@ -102,7 +107,8 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
 
     A null html is an empty payload, a null url leaves out the target address.
     Of equal payloads of at least ``from_bytes`` the smallest id is written in
-    full and the others refer to it. Other columns are ignored.
+    full and the others refer to it. Rows that repeat an id are each written,
+    and those without one are never revisits. Other columns are ignored.
     """
     def records(batches):
         for batch in batches:
@@ -168,8 +174,9 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     Returns ``record_id``, ``record_type``, ``refers_to``, ``payload_bytes``,
     ``payload_digest`` and, if asked for, ``payload``. Records that break off,
-    miss a segment or differ from their digest raise an error. Archives are
-    read once: records in one piece are decoded at once, segments are stored.
+    miss a segment or differ from their digest raise an error. A record that
+    was written several times is returned as often. Archives are read once:
+    records in one piece are decoded at once, segments are stored.
     """
     def pieces(batches):
         for batch in batches:
@@ -190,20 +197,27 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     def joined(batches):
         for batch in batches:
             for r in batch.to_pylist():
-                numbers = [p["number"] for p in r["parts"]]
-                if numbers != list(range(1, len(numbers) + 1)) or r["total"] is None:
+                numbers, copies = [p["number"] for p in r["parts"]], r["parts"][0]["copies"]
+                whole = numbers == list(range(1, len(numbers) + 1)) and all(p["copies"] == copies for p in r["parts"])
+                if not whole or r["total"] is None:
                     raise ValueError(f"{r['record_id']}: a segment is missing")
                 size, digest, payload = decoded(r["record_id"], r["type"], [p["block"] for p in r["parts"]], r["total"], r["digest"])
-                yield _rows(_RECORD, [(r["record_id"], r["type"], r["refers_to"], size, digest, payload if payloads else None)])
+                row = _rows(_RECORD, [(r["record_id"], r["type"], r["refers_to"], size, digest, payload if payloads else None)])
+                for _ in range(copies):
+                    yield row
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
     read_once = stored(archives.select("content").mapInArrow(pieces, _RECORD + _SEGMENT))
     whole = read_once.where("number IS NULL").drop("number", "total", "block")
-    # A record's segments are as long as its own page.
-    segmented = read_once.where("number IS NOT NULL").groupBy("record_id").agg(
-        F.min(F.when(F.col("number") == 1, F.col("record_type"))).alias("type"), F.min("refers_to").alias("refers_to"),
-        F.min("payload_digest").alias("digest"), F.max("total").alias("total"),
-        F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"),
+    # Copies of a segment are merged first, so that a record's group is only as long as its own page.
+    segments = read_once.where("number IS NOT NULL").groupBy("record_id", "number").agg(
+        F.min("record_type").alias("type"), F.min("refers_to").alias("refers_to"), F.min("payload_digest").alias("digest"),
+        F.max("total").alias("total"), F.count(F.lit(1)).alias("copies"), F.min("block").alias("block"),
+    )
+    segmented = segments.groupBy("record_id").agg(
+        F.min(F.when(F.col("number") == 1, F.col("type"))).alias("type"), F.min("refers_to").alias("refers_to"),
+        F.min("digest").alias("digest"), F.max("total").alias("total"),
+        F.sort_array(F.collect_list(F.struct("number", "copies", "block"))).alias("parts"),
     )
     out = whole.unionByName(segmented.mapInArrow(joined, _RECORD))
     return out if payloads else out.drop("payload")
@@ -213,7 +227,7 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages in the shared work folder and return the index of what the archives hold."""
     path = f"{work_dir(spark)}/archives-{uuid.uuid4().hex}"
     write_archives(read(spark, root, "pages"), path)
-    page = lambda c: F.regexp_extract(c, r"urn:page:(-?\d+)", 1).cast("long")
+    page = lambda c: F.regexp_extract(c, r"urn:page:(-?\d+)", 1).try_cast("long")
     return read_archives(spark, path, payloads=False).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
