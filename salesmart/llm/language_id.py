@@ -123,7 +123,7 @@ def fit(labelled: DataFrame) -> Model:
 
     Document frequencies cover every row. The weights are fitted on all rows of
     a language up to about ROWS_PER_LANGUAGE, and beyond that on a fixed random
-    choice of as many.
+    choice of as many. A null id counts as 0.
     """
     languages = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     names = sorted(languages)
@@ -142,11 +142,12 @@ def fit(labelled: DataFrame) -> Model:
                 pa.array([c.astype(np.int32).tobytes() for _, c in out], pa.binary()),
             ], ["doc_id", "lang", "found", "counts"])
 
-    sample = labelled.where(drawn).select(F.col("doc_id").cast("long"), "text", "lang").mapInArrow(
+    ident = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id")
+    sample = labelled.where(drawn).select(ident, "text", "lang").mapInArrow(
         vectors, "doc_id long, lang string, found binary, counts binary"
     )
     rows, aside = [], []
-    for r in sorted(sample.collect(), key=lambda r: r["doc_id"]):
+    for r in sorted(sample.collect()):
         found = np.frombuffer(r["found"], np.int32)
         if len(found):
             row = (names.index(r["lang"]), found, _weighted(found, np.frombuffer(r["counts"], np.int32), idf))
