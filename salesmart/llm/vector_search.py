@@ -26,14 +26,20 @@ QUERY_EVERY = 50
 TOP = 5
 BLOCK_ROWS = 512
 BLOCKS_PER_SEGMENT = 8
+# Query blocks searched together: a candidate is sent once for each such group.
+BLOCKS_ASKED = 8
 EXACT_IN_DOUBLE = 2**53
 NOTHING = np.iinfo(np.int64).min
 
 
 def integer_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and the vector as integers ``floor(256 * x)``; rows with a null or non-finite component go."""
+    """``vec_id`` and the vector as integers ``floor(256 * x)``.
+
+    Rows without an id go, as do those whose vector is null or has a null or
+    non-finite component.
+    """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    return embeddings.where(F.col("embedding").isNotNull() & finite).select(
+    return embeddings.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("vector"),
     )
@@ -110,29 +116,29 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     Both tables hold ``vec_id`` and an integer ``vector``. A query never
     matches its own id. Ties go to the smaller id; a query with fewer than k
-    candidates gets them all. Shorter vectors count as padded with zeros.
+    candidates gets them all. Each row of a repeated id counts. Shorter vectors
+    count as padded with zeros.
     Scores must fit a long.
     """
     blocks, asked = _blocks(candidates), _blocks(queries)
     segments = max(1, math.ceil(blocks.count() / BLOCKS_PER_SEGMENT))
     number = Window.orderBy("block")  # one small row per BLOCK_ROWS queries
-    names = stored(asked.select("block").withColumn("asked", F.row_number().over(number) - 1))
-    asked_blocks = names.count()
+    names = stored(asked.select("block").withColumn("asked", F.floor((F.row_number().over(number) - 1) / BLOCKS_ASKED).cast("int")))
+    asked_groups = max(1, math.ceil(names.count() / BLOCKS_ASKED))
     asked = asked.join(names, "block").select(
         F.explode(F.sequence(F.lit(0), F.lit(segments - 1))).alias("segment"), "asked", "ids", "matrix"
     )
-    if not asked_blocks:
-        asked_blocks = 1
     held = blocks.select(
         F.pmod(F.xxhash64("block"), F.lit(segments)).cast("int").alias("segment"),
-        F.explode(F.sequence(F.lit(0), F.lit(asked_blocks - 1))).alias("asked"), "ids", "matrix",
+        F.explode(F.sequence(F.lit(0), F.lit(asked_groups - 1))).alias("asked"), "ids", "matrix",
     )
 
     def search(asked_rows: pd.DataFrame, held_rows: pd.DataFrame) -> pd.DataFrame:
         parts = []
-        if len(held_rows):
+        held_blocks = _unpacked(held_rows)
+        if held_blocks:
             for ids, matrix in _unpacked(asked_rows):
-                found, scores = best_matches(ids, matrix, _unpacked(held_rows), k)
+                found, scores = best_matches(ids, matrix, held_blocks, k)
                 parts.append(pd.DataFrame({
                     "query_id": np.repeat(ids, k), "vec_id": found.ravel(), "score": scores.ravel(),
                 })[scores.ravel() != NOTHING])
