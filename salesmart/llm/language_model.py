@@ -25,6 +25,8 @@ from .succinct import Monotone, PairTrie, mapped
 from .tables import read
 
 CHUNK_BYTES = 8_000_000
+# A stored chunk is a row group of its own, so that a reader holds one at a time.
+ONE_CHUNK = {"parquet.block.row.count.limit": 1}
 WORDS, PAIRS = 0, 1
 SUCCESSOR_BITS = 44
 BASE = 0.1
@@ -85,7 +87,11 @@ def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """The documents in rows of about CHUNK_BYTES of text, numbered in the order in which the table is read."""
+    """The documents in rows of about CHUNK_BYTES of text, each with a number of its own.
+
+    They are stored: where a table is cut when it is read depends on the cores
+    at hand, and a chunk must stay the same until its answers return.
+    """
     def packed(batches):
         number, ids, train, texts, size = TaskContext.get().partitionId() << 32, [], [], [], 0
         for batch in batches:
@@ -105,7 +111,8 @@ def _chunks(docs: DataFrame) -> DataFrame:
             pa.array([number]), pa.array([ids], pa.list_(pa.int64())), pa.array([train], pa.list_(pa.bool_())), pa.array([texts], pa.list_(pa.binary())),
         ], ["chunk", "ids", "train", "texts"])
 
-    return docs.mapInArrow(packed, "chunk long, ids array<long>, train array<boolean>, texts array<binary>")
+    chunks = docs.mapInArrow(packed, "chunk long, ids array<long>, train array<boolean>, texts array<binary>")
+    return stored(chunks, **ONE_CHUNK)
 
 
 def _answers(chunks: DataFrame, shards: int) -> DataFrame:
@@ -158,8 +165,7 @@ def score_texts(docs: DataFrame, train: Column, ident: str = "doc_id", text: str
     text is empty and has one token, its end. Rows that repeat an id are each
     scored. With nothing to learn from, all tokens are unknown.
 
-    ``docs`` is read twice and must give its rows in the same order each time,
-    as a stored table does. The number of shards is that of shuffle partitions.
+    The number of shards is that of shuffle partitions.
     """
     spark = docs.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -175,8 +181,6 @@ def score_texts(docs: DataFrame, train: Column, ident: str = "doc_id", text: str
         replies = sorted(zip(replies["shard"].to_pylist(), replies["answer"].to_pylist()))
         known = np.frombuffer(b"".join(a for s, a in replies if s % 2 == WORDS), np.int64)
         codes = np.frombuffer(b"".join(a for s, a in replies if s % 2 == PAIRS), np.uint8)
-        if len(rows) != 1 or len(known) != len(g.words) or len(codes) != len(g.pairs):
-            raise ValueError("the documents were read in another order the second time; store them first")
         count = known[g.word_of].astype(np.float64)
         base = (count + BASE) / (tokens + BASE * (distinct + 1))
         starts = np.concatenate([[0], np.cumsum(g.lengths)[:-1]])

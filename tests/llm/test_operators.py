@@ -129,10 +129,26 @@ def test_archives_round_trip(spark, scratch_dir):
     for i, h in enumerate(html):
         payload = (h or "").encode()
         assert (rows[i]["payload_bytes"], rows[i]["payload_digest"]) == (len(payload), warc.payload_digest(payload))
-        assert rows[i]["refers_to"] == {2: "<urn:page:1>", 4: "<urn:page:3>"}.get(i)
+        first = {2: 1, 4: 3}.get(i)
+        assert rows[i]["refers_to"] == (first and rows[first]["record_id"])
         assert i in (2, 4) or bytes(rows[i]["payload"]) == payload
 
 
+def test_repeated_pages_are_each_archived(spark, scratch_dir):
+    # Made-up pages in several segments: a repeated row, an id with two payloads, and rows without an id.
+    long = "<p>é</p>" * 500
+    pages = [(1, "u", long), (1, "u", long), (1, "u", long + "x"), (2, "u", long), (None, None, long), (None, None, None)]
+    path = f"{scratch_dir}/repeated"
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path, segment_bytes=1000)
+    got = Counter(
+        (r["record_id"].split(":")[2], r["record_type"], r["payload_bytes"]) for r in warc.read_archives(spark, path, payloads=False).collect()
+    )
+    assert got == {
+        ("1", "response", 4500): 2, ("1", "response", 4501): 1, ("2", "revisit", 4500): 1,
+        ("None", "response", 4500): 1, ("None", "response", 0): 1,
+    }
+
+
 def test_missing_segment_fails(spark, scratch_dir):
     records = warc.page_records(1, None, b"x" * 5000, None, 1000)
     os.makedirs(path := f"{scratch_dir}/broken")
@@ -191,6 +207,17 @@ def test_scores_match_plain_counts(docs, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_scores_do_not_depend_on_how_a_table_is_cut(spark, docs, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 2000)
+    scored = language_model.score_texts(docs, F.lit(True))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")  # as after a change of the cluster's cores
+    try:
+        cut = {r["doc_id"]: r["score"] for r in scored.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert cut == pytest.approx({r["doc_id"]: r["score"] for r in language_model.score_texts(docs, F.lit(True)).collect()})
+
+
 @pytest.mark.parametrize("top", [1, 50, 2**20, 2**64 - 1])
 def test_monotone_coding_finds_what_it_holds(top):
     pick = np.random.default_rng(1)
@@ -212,6 +239,28 @@ def test_top_matches_equal_all_scores(spark):
     assert vector_search.top_matches(vectors.where("false"), vectors, 5).count() == 0
 
 
+def test_rows_without_an_id(spark):
+    # Made-up rows: what lacks an id is no search candidate, but is learned from, predicted and scored.
+    vectors = vector_search.integer_vectors(spark.createDataFrame([(None, [9.0]), (0, [1.0]), (3, [2.0])], "vec_id long, embedding array<float>"))
+    assert [tuple(r) for r in vector_search.top_matches(vectors.where("vec_id = 0"), vectors, 5).collect()] == [(0, 1, 3, 256 * 512)]
+    texts = spark.createDataFrame([(None, "hello", "en"), (None, "hello", "en"), (1, "bonjour", "fr"), (2, None, "fr")], "doc_id long, text string, lang string")
+    assert language_id.predict(texts, language_id.fit(texts)).where("doc_id IS NULL").count() == 2
+    assert language_model.score_texts(texts, F.lit(True)).where("doc_id IS NULL").count() == 2
+
+
+def test_many_queries_are_searched_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 16)
+    pick = random.Random(8)
+    table = spark.createDataFrame([(i, [pick.uniform(-1, 1) for _ in range(4)]) for i in range(900)], "vec_id long, embedding array<float>")
+    vectors = vector_search.integer_vectors(table)
+    held = {r["vec_id"]: r["vector"] for r in vectors.collect()}
+    got = vector_search.top_matches(vectors.where("vec_id % 2 = 0"), vectors, 3).collect()
+    assert len(got) == 450 * 3
+    for q in range(0, 900, 90):
+        scores = sorted((-sum(a * b for a, b in zip(held[q], v)), i) for i, v in held.items() if i != q)[:3]
+        assert sorted((r["rank"], r["vec_id"], r["score"]) for r in got if r["query_id"] == q) == [(n, i, -s) for n, (s, i) in enumerate(scores, 1)]
+
+
 def test_languages_of_held_out_documents(spark, empty):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     known = spark.read.parquet(f"{root}/documents.parquet").where("lang IS NOT NULL").select("doc_id", "lang")
