@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from salesmart.plans.refresh import append
 from salesmart.schemas import FEEDS, MASTER, SALES, STOCK
-from salesmart.session import stored
+from salesmart.session import stored, work_dir
+from salesmart.sources import batches
 from salesmart.sources import lines as L
+from salesmart.sources.csvdrops import new_run_folder
 from salesmart.sources.feeds import read_table
 
 
@@ -27,9 +29,13 @@ def union_feeds_by_name(spark: SparkSession, root: str) -> DataFrame:
     return L.union_by_name(read_table(spark, root, "feed_lines"), MASTER)
 
 
-def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Backlog sales lines, typed when valid, with the rejection reason when not."""
-    return L.quarantine(read_table(spark, root, "feed_lines"), SALES)
+def quarantine_bad_rows(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """Load the backlog sales lines and return them, typed when valid, with the rejection reason when not.
+
+    The tables ``raw_ventas`` and ``dead_letters`` stand below ``table_root``, by default a new work folder.
+    """
+    tables = table_root or new_run_folder(work_dir(spark), "sales_backlog")
+    return load_sales_backlog(read_table(spark, root, "feed_lines"), f"{tables}/{SALES.raw_table}", f"{tables}/dead_letters")
 
 
 def header_layouts(spark: SparkSession, root: str) -> DataFrame:
@@ -88,18 +94,16 @@ FROM ({STAGING_USERS_SQL}) WHERE created_at IS NOT NULL GROUP BY ALL
 """
 
 
-def load_sales_backlog(lines: DataFrame, raw_path: str, dead_letter_path: str) -> None:
-    """Append good backlog sales lines to the raw sales table and rejects to a dead-letter table.
+def load_sales_backlog(lines: DataFrame, raw_path: str, dead_letter_path: str) -> DataFrame:
+    """Load the sales drops of a backlog and return their checked lines.
 
-    The validated lines are written once to the dead-letter location first
-    (rejects only, with their raw text), then good rows are appended to raw
-    sales. Neither step fails the load because of bad rows.
+    Good lines are appended to the raw sales table and rejected ones, with their
+    text and reason, to a dead-letter table. Bad lines never fail the load. Each
+    table takes a file's lines once and as a whole: a load that stopped can
+    simply be run again. Read both with :func:`~salesmart.sources.batches.read_batches`.
     """
-    checked = L.validate(L.bind_by_header(L.feed_files(lines, SALES.folder)), SALES)
-    reject = F.col("motivo").isNotNull()
-    checked.where(reject).select("archivo", "linea", "texto", "motivo").write.mode("append").parquet(
-        dead_letter_path
-    )
-    checked.where(~reject).select(*L.typed_columns(SALES), "distribuidor", "fecha").write.mode(
-        "append"
-    ).parquet(raw_path)
+    checked = stored(L.quarantine(lines, SALES))
+    good, rejected = checked.where("motivo IS NULL"), checked.where("motivo IS NOT NULL")
+    batches.append_new(rejected.select("archivo", "linea", "texto", "motivo"), dead_letter_path, ["archivo"])
+    batches.append_new(good.select("archivo", *SALES.raw_names), raw_path, ["archivo"])
+    return checked.drop("texto")

@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import re
+import tempfile
 
 import pytest
 from pyspark.sql import Row
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from salesmart.plans import ingest
 from salesmart.schemas import MASTER, SALES, STOCK
 from salesmart.sources import lines as L
+from salesmart.sources.batches import read_batches
 
 from compare import assert_rows_equal, assert_same_rows
 from conftest import data_root, duck
@@ -185,22 +187,22 @@ def test_signups(spark, name):
                      getattr(ingest, name.upper() + "_SQL"))
 
 
-def test_backlog_load_splits_good_and_rejected(spark, scratch_dir):
-    import os
-    import tempfile
-
-    lines = spark.read.parquet(f"{data_root('sf0.01')}/feed_lines.parquet")
+def test_backlog_load_splits_good_and_rejected_once(spark, scratch_dir):
     work = tempfile.mkdtemp(prefix="backlog-", dir=scratch_dir)
-    raw, dead = os.path.join(work, "raw"), os.path.join(work, "dead")
-    ingest.load_sales_backlog(lines, raw, dead)
-    checked = ingest.quarantine_bad_rows(spark, data_root("sf0.01"))
-    good = checked.where("motivo IS NULL").count()
-    bad = checked.where("motivo IS NOT NULL").count()
-    assert spark.read.parquet(raw).count() == good
-    dead_rows = spark.read.parquet(dead)
-    assert dead_rows.count() == bad
-    assert dead_rows.columns == ["archivo", "linea", "texto", "motivo"]
-    assert spark.read.parquet(raw).columns == SALES.raw_names
+    raw, dead = f"{work}/{SALES.raw_table}", f"{work}/dead_letters"
+    # A made-up batch that a crash left half written: its folder has no mark of success.
+    lines = spark.read.parquet(f"{data_root('sf0.01')}/feed_lines.parquet")
+    half = L.quarantine(lines, SALES).where("motivo IS NULL").limit(3).select("archivo", *SALES.raw_names)
+    half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{raw}/batch-half")
+    for _ in range(2):
+        checked = ingest.quarantine_bad_rows(spark, data_root("sf0.01"), work)
+        good, bad = checked.where("motivo IS NULL"), checked.where("motivo IS NOT NULL")
+        assert good.count() and bad.count()
+        assert_rows_equal(read_batches(spark, raw, SALES.raw_schema()).collect(), good.select(SALES.raw_names).collect())
+        letters = read_batches(spark, dead, "archivo string, linea long, texto string, motivo string")
+        texts = lines.select("archivo", "linea", "texto").distinct()
+        expected = bad.select("archivo", "linea", "motivo").join(texts, ["archivo", "linea"]).select(letters.columns)
+        assert_rows_equal(letters.collect(), expected.collect())
 
 
 def test_very_long_quoted_field(spark):
