@@ -3,8 +3,10 @@
 A source's documents, in a seeded random order, form a stream of words that is
 cut into blocks of equal size. Blocks are allotted one by one to the source
 with the highest quotient of target and odd divisor, which fills the shards of
-the mix in turn with whole numbers of blocks per source. A source with more
-blocks than it is allotted is sampled; one with fewer is repeated.
+the mix in turn with whole numbers of blocks per source. Sources that a block
+is too coarse for, and those repeated as often as allowed, are taken to the
+word instead. A source with more words than it is to give is sampled; one with
+fewer is repeated.
 """
 
 from __future__ import annotations
@@ -64,6 +66,19 @@ def allot_blocks(targets: dict[str | None, float], most: dict[str | None, int],
     return quotas
 
 
+def deal_words(sizes: dict[str | None, int], targets: dict[str | None, float]) -> dict[str | None, int]:
+    """How many words each source gives to the mix, repeats included.
+
+    Blocks are dealt among the sources that get at least one for each shard.
+    The others, and those at the limit of repeats, give their target itself.
+    """
+    block = max(1, sum(sizes.values()) // (SHARDS * BLOCKS_PER_SHARD))
+    dealt = {s: t for s, t in targets.items() if SHARDS * block <= t < MOST_REPEATS * sizes[s]}
+    most = {s: MOST_REPEATS * sizes[s] // block for s in dealt}
+    quotas = allot_blocks(dealt, most, round(sum(dealt.values()) / block), SHARDS)
+    return {s: block * sum(q[s] for q in quotas) if s in dealt else round(t) for s, t in targets.items()}
+
+
 def mix_sources(docs: DataFrame, ident: str = "doc_id", text: str = "text", source: str = "source",
                 weights: tuple[float, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
     """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` of every document.
@@ -84,13 +99,10 @@ def mix_sources(docs: DataFrame, ident: str = "doc_id", text: str = "text", sour
     sizes = {r["source"]: r["words"] for r in sized.groupBy("source").agg(F.sum("size").alias("words")).collect()}
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     targets = source_targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(order)})
-    block = max(1, sum(sizes.values()) // (SHARDS * BLOCKS_PER_SHARD))
-    held = {s: -(-n // block) for s, n in sizes.items()}
-    quotas = allot_blocks(targets, {s: MOST_REPEATS * n for s, n in held.items()}, round(sum(sizes.values()) / block), SHARDS)
     plan = []
-    for s in order:
-        repeats, more = divmod(sum(q[s] for q in quotas), max(1, held[s]))
-        plan.append(("" if s is None else f"={s}", sizes[s], targets[s], repeats, more * block))
+    for s, words in deal_words(sizes, targets).items():
+        repeats, more = divmod(words, max(1, sizes[s]))
+        plan.append(("" if s is None else f"={s}", sizes[s], targets[s], repeats, more))
     plan = spark.createDataFrame(plan, "key string, source_size long, target double, repeats long, once_more long")
     placed = with_start(sized, "key", "doc_id", F.col("size"), seed).join(plan, "key")
     more = F.greatest(F.lit(0), F.least(F.col("size"), F.col("once_more") - F.col("start")))

@@ -169,6 +169,16 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_small_sources_meet_their_targets_beside_a_large_one(spark):
+    # Made-up texts: five million words in "a", so a block holds 50; "b" to "d" hold less than half a block or little more than one.
+    sizes = [("a", 50_000)] * 100 + [("b", 5), ("b", 3), ("c", 60), ("d", 20)]
+    rows = spark.createDataFrame([(i, s, n) for i, (s, n) in enumerate(sizes)], "doc_id long, source string, n int")
+    mixed = mixing.mix_sources(rows.withColumn("text", F.expr("repeat('w ', n)")), weights=(1, 1, 1, 1e-6)).collect()
+    assert all(r["taken"] == 3 * r["size"] for r in mixed if r["doc_id"] in (100, 101, 102))
+    assert [(round(r["target"]), r["taken"]) for r in mixed if r["doc_id"] == 103] == [(5, 5)]
+    assert sum(r["taken"] for r in mixed if r["doc_id"] < 100) == pytest.approx(5_000_000 - 141, abs=50)
+
+
 def test_blocks_go_to_the_highest_quotient():
     assert mixing.source_targets({"a": 10, "b": 90}, {"a": 9, "b": 1}) == {"a": 30.0, "b": 70.0}
     quotas = mixing.allot_blocks({"a": 53.0, "b": 24.0, "c": 23.0}, dict.fromkeys("abc", 99), 7, 1)
