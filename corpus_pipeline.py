@@ -8,7 +8,7 @@ one starts, so a lost executor costs no finished stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from salesmart.llm import exact_dedup, language_id, mixing, piece_sampling, simhash
 from salesmart.llm.tables import read
@@ -39,28 +39,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     return _without(docs, groups.where("doc_id <> component_id"))
 
 
-def _first_words(text: Column, words: Column) -> Column:
-    """The text up to its n-th word, white space kept."""
-    parts = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    leading = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    return F.array_join(F.slice(parts, F.lit(1), (words + leading).cast("int")), "")
-
-
 def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat, keep or drop documents as their source's target asks; the last one a source gives may be cut."""
+    """Repeat, keep or drop whole documents as their source's target asks.
+
+    Where a source's share ends inside a document, that one is given once more
+    or not, whichever is nearer to the target.
+    """
     # The plan has a row per document, so it is never broadcast.
-    taken = mixing.mix_sources(docs).where("taken > 0")
-    begins = F.sequence(F.lit(0).cast("long"), F.col("taken") - 1, F.col("size"))  # a copy every ``size`` words
-    plan = stored(taken.select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"), begins.alias("_begins")
-    ))
-    mixed = docs.join(plan.hint("merge"), F.col("doc_id") == F.col("_id")).withColumn("_begin", F.explode("_begins"))
-    words = F.col("_taken") - F.col("_begin")
-    text = F.when(words >= F.col("_size"), F.col("text")).otherwise(_first_words(F.col("text"), words))
-    mixed = mixed.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(docs.columns)
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    plan = stored(mixing.mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("_id"), copies.alias("_copies")))
+    mixed = docs.join(plan.where("_copies > 0").hint("merge"), F.col("doc_id") == F.col("_id"))
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
