@@ -15,40 +15,57 @@ from salesmart.llm.tables import read
 from salesmart.session import stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(stored(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which tells rows apart whose id is null or repeated; it sorts by id, null last.
+
+    It is made from the row's own values, so it is the same each time, and only
+    rows that are the same in every column share it.
+    """
+    values = [v for c in docs.columns for v in (F.col(c), F.isnull(c))]
+    return docs.withColumn("_row", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(*values).alias("hash")))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs``, which are keyed, without the rows that ``doc_id`` names by their key."""
+    rows = stored(rows.select(F.col("doc_id").alias("_row")).distinct())
+    return docs.join(rows, "_row", "left_anti").drop("_row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose text is null or has no letter in any language."""
-    languages = language_id.predict(docs, language_id.learn_languages(docs))
-    return _without(docs, languages.where(F.col("lang_pred") == language_id.UNKNOWN))
+    keyed = _keyed(docs)
+    languages = language_id.predict(keyed, language_id.learn_languages(docs), "_row")
+    return _without(keyed, languages.where(F.col("lang_pred") == language_id.UNKNOWN))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the longest of equal texts, and one of rows that are the same in every column."""
-    verdicts = stored(exact_dedup.exact_duplicates(docs))
-    kept = _without(docs, verdicts.where(~F.col("kept")))
+    keyed = _keyed(docs)
+    verdicts = stored(exact_dedup.exact_duplicates(keyed, "_row"))
+    kept = _without(keyed, verdicts.where(~F.col("kept")))
     repeated = verdicts.groupBy("doc_id").count().where("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates()
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group."""
-    groups = simhash.simhash_groups(docs, shingle=simhash.SHINGLE_WORDS, max_bits=simhash.MAX_BITS)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    keyed = _keyed(docs)
+    groups = simhash.simhash_groups(keyed, "_row", shingle=simhash.SHINGLE_WORDS, max_bits=simhash.MAX_BITS)
+    return _without(keyed, groups.where("doc_id <> component_id"))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat, keep or drop whole documents as their source's target asks.
 
     Where a source's share ends inside a document, that one is given once more
-    or not, whichever is nearer to the target.
+    or not, whichever is nearer to the target. No two rows may be the same in
+    every column.
     """
+    keyed = _keyed(docs)
     # The plan has a row per document, so it is never broadcast.
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    plan = stored(mixing.mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("_id"), copies.alias("_copies")))
-    mixed = docs.join(plan.where("_copies > 0").hint("merge"), F.col("doc_id") == F.col("_id"))
+    plan = stored(mixing.mix_sources(keyed, "_row").where("taken > 0").select(F.col("doc_id").alias("_row"), copies.alias("_copies")))
+    mixed = keyed.join(plan.where("_copies > 0").hint("merge"), "_row")
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 

@@ -41,7 +41,8 @@ def exact_duplicates(docs: DataFrame, ident: str = "doc_id", text: str = "text",
     """One row per document: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal when they are identical without white space; null counts
-    as empty. Of equal texts the longest original stays, then the smallest id.
+    as empty. Of equal texts the longest original stays, then the smallest id,
+    null last.
     ``text_sha256`` is null where the full text needed no hashing, unless
     ``hash_all`` asks for the hash of every text. Rows that repeat an id count
     in ``group_size`` and share its verdict. Other columns are ignored; an
@@ -75,7 +76,7 @@ def exact_duplicates(docs: DataFrame, ident: str = "doc_id", text: str = "text",
         hashed.where("survives").groupBy("text_sha256")
         .agg(
             F.count(F.lit(1)).alias("group_size"),
-            F.min(F.struct((-F.col("chars")).alias("shorter"), "doc_id"))["doc_id"].alias("keep_id"),
+            F.min(F.struct((-F.col("chars")).alias("shorter"), F.isnull("doc_id").alias("unnamed"), "doc_id"))["doc_id"].alias("keep_id"),
         )
         .where("group_size > 1")
         .withColumnRenamed("text_sha256", "key")
@@ -86,9 +87,9 @@ def exact_duplicates(docs: DataFrame, ident: str = "doc_id", text: str = "text",
         hashed.withColumn("key", key).join(groups, "key", "left")
         .select(
             "doc_id",
-            F.coalesce("keep_id", "doc_id").alias("keep_id"),
+            F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
             F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-            F.coalesce(F.col("keep_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
+            (F.col("group_size").isNull() | F.col("keep_id").eqNullSafe(F.col("doc_id"))).alias("kept"),
             "text_sha256",
         )
     )
@@ -109,7 +110,7 @@ WITH bare AS (
 SELECT doc_id,
        first_value(doc_id) OVER (PARTITION BY bare ORDER BY chars DESC, doc_id) AS keep_id,
        count(*) OVER (PARTITION BY bare) AS group_size,
-       doc_id = first_value(doc_id) OVER (PARTITION BY bare ORDER BY chars DESC, doc_id) AS kept,
+       doc_id IS NOT DISTINCT FROM first_value(doc_id) OVER (PARTITION BY bare ORDER BY chars DESC, doc_id) AS kept,
        sha256(bare) AS text_sha256
 FROM bare
 """

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from .tables import read
 
@@ -181,8 +182,9 @@ def predict(docs: DataFrame, model: Model, ident: str = "doc_id", text: str = "t
                 [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"]
             )
 
-    rows = docs.select(F.col(ident).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(predicted, "doc_id long, lang_pred string, score double")
+    rows = docs.select(F.col(ident).alias("doc_id"), F.col(text).alias("text"))
+    out = [rows.schema["doc_id"], StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+    return rows.mapInArrow(predicted, StructType(out))
 
 
 def held_out(ident: str = "doc_id") -> Column:

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from salesmart.session import stored
 
@@ -57,14 +58,14 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, ident: str, text: str, shingle: int) -> DataFrame:
-    """``doc_id`` and ``fp`` of every row; upper-case ASCII letters count as lower-case."""
+    """``doc_id``, of the type of ``ident``, and ``fp`` of every row; upper-case ASCII letters count as lower-case."""
     def hashed(batches):
         for batch in batches:
             values = [fingerprint(t.as_py(), shingle) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["doc_id", "fp"])
 
-    docs = docs.select(F.col(ident).cast("long").alias("doc_id"), F.encode(F.col(text), "UTF-8").alias("text"))
-    return docs.mapInArrow(hashed, "doc_id long, fp long")
+    docs = docs.select(F.col(ident).alias("doc_id"), F.encode(F.col(text), "UTF-8").alias("text"))
+    return docs.mapInArrow(hashed, StructType([docs.schema["doc_id"], StructField("fp", LongType())]))
 
 
 def bit_statistics(distinct: DataFrame) -> tuple[int, np.ndarray]:

@@ -35,10 +35,10 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def _duck_rows(table, df, sql):
+def _duck_rows(table, df, sql, key=None):
     con = duckdb.connect()
     con.register(table, df.toArrow())
-    return sorted(con.execute(sql).fetchall())
+    return sorted(con.execute(sql).fetchall(), key=key)
 
 
 def test_exact_duplicates_match_whole_texts(docs, empty):
@@ -49,6 +49,15 @@ def test_exact_duplicates_match_whole_texts(docs, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
+def test_copies_without_an_id_get_a_verdict(spark):
+    # Made-up rows: the longest copy of "a b" has no id, and of "c" an id goes before none.
+    rows = [(None, "a  b"), (1, "a b"), (2, "ab"), (None, "c"), (5, "c"), (None, "d")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = exact_dedup.exact_duplicates(table, hash_all=True).collect()
+    assert Counter(map(tuple, got)) == Counter(_duck_rows("documents", table, exact_dedup.DUPLICATE_DOCUMENTS_SQL, key=str))
+    assert Counter((r["doc_id"], r["kept"]) for r in got) == {(None, True): 2, (1, False): 1, (2, False): 1, (None, False): 1, (5, True): 1}
+
+
 def test_shards_are_stable_and_slots_gapless(spark, docs, empty):
     rows = sharding.assign_shards(docs.select("doc_id", "text"), "doc_id", 7).collect()
     slots = {}

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from salesmart.session import stored
 
 
 def test_mixing_gives_whole_texts(spark):
@@ -13,3 +14,18 @@ def test_mixing_gives_whole_texts(spark):
     assert all(r["text"] == text[r["doc_id"]] for r in mixed)
     # The targets are 15, 30 and 45 words; half a document counts as nearer to a whole one.
     assert Counter(r["source"] for r in mixed) == {"a": 2, "b": 3, "c": 5}
+
+
+def test_rows_with_null_and_repeated_ids(spark):
+    # Made-up rows: null ids on copies and on texts of their own, and an id on two different texts.
+    long = {c: " ".join(f"{c}{k}" for k in range(40)) for c in "pqrst"}
+    rows = [
+        (None, long["p"] + " ", "a"), (1, long["p"], "a"), (2, long["p"], "a"),  # the longest copy has no id
+        (3, long["q"], "a"), (3, long["r"], "a"), (0, long["r"], "a"),  # one of the texts under id 3 is a copy
+        (None, long["s"], "a"), (None, long["t"], "a"), (None, long["t"], "a"), (None, None, "a"),
+    ]
+    docs = stored(spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, source string, lang string"))
+    wanted = [(None, long["p"] + " "), (3, long["q"]), (0, long["r"]), (None, long["s"]), (None, long["t"])]
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stored(stage(spark, docs, ""))
+    assert Counter((r["doc_id"], r["text"]) for r in docs.collect()) == Counter(wanted)
