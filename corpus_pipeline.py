@@ -1,6 +1,6 @@
 """Turns a table of documents into training data for a language model.
 
-Each stage reads what the one before has kept. Texts without a language go,
+Each stage reads what the one before has kept. Texts in no known language go,
 then exact and near copies; the rest is mixed to the sources' target weights
 and encoded into subword pieces. A stage's result is written before the next
 one starts, so a lost executor costs no finished stage.
@@ -14,6 +14,9 @@ from salesmart.llm import exact_dedup, language_id, mixing, piece_sampling, simh
 from salesmart.llm.tables import read
 from salesmart.session import stored
 
+# Labelled documents that it takes to tell how probable a clean text's language is at least.
+LEAST_LABELLED = 100
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """Add ``_row``, which tells rows apart whose id is null or repeated; it sorts by id, null last.
@@ -32,10 +35,22 @@ def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose text is null or has no letter in any language."""
+    """Drop documents in no language that was learned: without text or letters, or less probable than any labelled one.
+
+    The labelled documents, a third of which are held out from learning, show
+    how low the probability of a clean text can be, so each of them stays. Too
+    few of them set no limit.
+    """
     keyed = _keyed(docs)
-    languages = language_id.predict(keyed, language_id.learn_languages(docs), "_row")
-    return _without(keyed, languages.where(F.col("lang_pred") == language_id.UNKNOWN))
+    asked = keyed.withColumn("_asked", F.struct("_row", F.isnotnull("lang").alias("labelled")))
+    languages = stored(
+        language_id.predict(asked, language_id.learn_languages(docs), "_asked")
+        .select(F.col("doc_id._row").alias("doc_id"), "doc_id.labelled", "lang_pred", "score")
+    )
+    unknown = F.col("lang_pred") == language_id.UNKNOWN
+    clean = languages.where(F.col("labelled") & ~unknown).agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("least")).first()
+    least = clean["least"] if clean["n"] >= LEAST_LABELLED else 0.0
+    return _without(keyed, languages.where(unknown | (F.col("score") < least)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

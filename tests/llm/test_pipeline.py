@@ -1,7 +1,10 @@
 """Stages of the corpus pipeline on small made-up tables."""
 
+import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from salesmart.session import stored
 
@@ -29,3 +32,13 @@ def test_rows_with_null_and_repeated_ids(spark):
     for _, stage in corpus_pipeline.STAGES[:4]:
         docs = stored(stage(spark, docs, ""))
     assert Counter((r["doc_id"], r["text"]) for r in docs.collect()) == Counter(wanted)
+
+
+def test_noise_and_languages_never_learned_are_dropped(spark):
+    # Made-up texts without a label beside real ones, a tenth of which lose theirs.
+    real = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    real = real.withColumn("lang", F.when(F.col("doc_id") % 10 != 0, F.col("lang")))
+    texts = ["lyz yxkxlqmf pkdhgtae pazggedfi vlwwej", "Привет мир это русский текст", "Γειά σου κόσμε", "日本語の文章", "12 #", None]
+    other = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, real.unionByName(other), "")
+    assert {r["doc_id"] for r in kept.select("doc_id").collect()} == {r["doc_id"] for r in real.select("doc_id").collect()}
