@@ -231,9 +231,9 @@ def check_geography(raw_master: DataFrame, provinces: DataFrame) -> DataFrame:
 
 
 # Identifier formats of the distributor feeds.
-SKU_FORMAT = r"^[A-Z]{3}-[0-9]{5}-[0-9]{2}$"
-CUIT_FORMAT = r"^(20|23|24|25|26|27|30|33|34)[0-9]{9}$"
-PHONE_FORMAT = r"^([0-9]+)-[0-9]{7}$"
+SKU_FORMAT = r"^[A-Z]{3}-[0-9]{5}-[0-9]{2}\z"
+CUIT_FORMAT = r"^(20|23|24|25|26|27|30|33|34)[0-9]{9}\z"
+PHONE_FORMAT = r"^([0-9]+)-[0-9]{7}\z"
 # Area code assumed when the row's province is not in the lookup.
 DEFAULT_AREA_CODE = "11"
 
