@@ -17,6 +17,30 @@ from salesmart import schemas
 from salesmart.functions.calendar import month_label, weekday_name, weekday_number
 
 
+# What each mart takes from a dimension, by the key that leads there.
+CUSTOMER, PRODUCT, BRANCH = "codigo_cliente", "SKU_codigo", "codigo_sucursal"
+MART_ATTRIBUTES = {
+    "dm_marketing": {
+        CUSTOMER: ["tipo_negocio", "provincia", "ciudad", "estado"],
+        PRODUCT: ["SKU_codigo", "SKU_descripcion", "unidad"],
+        BRANCH: ["distribuidor"],
+    },
+    "dm_logistica": {
+        CUSTOMER: ["provincia", "ciudad", "razon_social", "tipo_negocio"],
+        BRANCH: ["codigo_sucursal", "direccion", "distribuidor", "long", "lat"],
+    },
+    "dm_finanzas": {
+        CUSTOMER: ["tipo_negocio", "deuda_vencida"],
+        PRODUCT: ["SKU_codigo", "SKU_descripcion", "unidad"],
+        BRANCH: ["distribuidor"],
+    },
+}
+
+
+def _attributes(mart: str, key: str) -> dict[str, str]:
+    return {name: name for name in MART_ATTRIBUTES[mart][key]}
+
+
 def star_lookup(fact: DataFrame, lookups: list[tuple[DataFrame, str, str, dict]]) -> DataFrame:
     """Left-join ``fact`` to dimensions.
 
@@ -41,31 +65,27 @@ def _calendar(fact: DataFrame, with_number: bool, month_names: str) -> DataFrame
 
 
 def dm_marketing(fact_ventas: DataFrame, dim_cliente: DataFrame, dim_producto: DataFrame,
-                 dim_sucursal: DataFrame, month_names: str = "mart") -> DataFrame:
-    """Each sale with product, customer and branch attributes and calendar labels."""
+                 dim_sucursal: DataFrame, month_names: str = "mart", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each sale with product, customer and branch attributes and calendar labels.
+
+    ``keep`` names further columns of the fact to carry along, as in the other marts.
+    """
     wide = star_lookup(fact_ventas.withColumnRenamed("SKU_codigo", "_sku"), [
-        (dim_cliente, "codigo_cliente", "codigo_cliente",
-         {"tipo_negocio": "tipo_negocio", "provincia": "provincia", "ciudad": "ciudad",
-          "estado": "estado"}),
-        (dim_producto, "_sku", "SKU_codigo",
-         {"SKU_codigo": "SKU_codigo", "SKU_descripcion": "SKU_descripcion", "unidad": "unidad"}),
-        (dim_sucursal, "codigo_sucursal", "codigo_sucursal", {"distribuidor": "distribuidor"}),
+        (dim_cliente, CUSTOMER, CUSTOMER, _attributes("dm_marketing", CUSTOMER)),
+        (dim_producto, "_sku", PRODUCT, _attributes("dm_marketing", PRODUCT)),
+        (dim_sucursal, BRANCH, BRANCH, _attributes("dm_marketing", BRANCH)),
     ])
-    return _calendar(wide, True, month_names).select(*schemas.DM_MARKETING)
+    return _calendar(wide, True, month_names).select(*schemas.DM_MARKETING, *keep)
 
 
 def dm_logistica(fact_ventas: DataFrame, dim_cliente: DataFrame, dim_sucursal: DataFrame,
-                 month_names: str = "mart") -> DataFrame:
+                 month_names: str = "mart", keep: tuple[str, ...] = ()) -> DataFrame:
     """Units sold with customer location and branch address and coordinates."""
     wide = star_lookup(fact_ventas.withColumnRenamed("codigo_sucursal", "_branch"), [
-        (dim_cliente, "codigo_cliente", "codigo_cliente",
-         {"provincia": "provincia", "ciudad": "ciudad", "razon_social": "razon_social",
-          "tipo_negocio": "tipo_negocio"}),
-        (dim_sucursal, "_branch", "codigo_sucursal",
-         {"codigo_sucursal": "codigo_sucursal", "direccion": "direccion",
-          "distribuidor": "distribuidor", "long": "long", "lat": "lat"}),
+        (dim_cliente, CUSTOMER, CUSTOMER, _attributes("dm_logistica", CUSTOMER)),
+        (dim_sucursal, "_branch", BRANCH, _attributes("dm_logistica", BRANCH)),
     ])
-    return _calendar(wide, False, month_names).select(*schemas.DM_LOGISTICA)
+    return _calendar(wide, False, month_names).select(*schemas.DM_LOGISTICA, *keep)
 
 
 def sales_with_stock(fact_ventas: DataFrame, fact_stock: DataFrame) -> DataFrame:
@@ -90,17 +110,15 @@ def sales_with_stock(fact_ventas: DataFrame, fact_stock: DataFrame) -> DataFrame
 
 def dm_finanzas(fact_ventas: DataFrame, fact_stock: DataFrame, dim_cliente: DataFrame,
                 dim_producto: DataFrame, dim_sucursal: DataFrame,
-                month_names: str = "mart") -> DataFrame:
+                month_names: str = "mart", keep: tuple[str, ...] = ()) -> DataFrame:
     """Sales with same-day stock, payment terms, product and the customer's overdue debt.
 
     Stock is not deduplicated: a sale with k stock rows for its day gives k rows.
     """
     with_stock = sales_with_stock(fact_ventas, fact_stock).withColumnRenamed("SKU_codigo", "_sku")
     wide = star_lookup(with_stock, [
-        (dim_cliente, "codigo_cliente", "codigo_cliente",
-         {"tipo_negocio": "tipo_negocio", "deuda_vencida": "deuda_vencida"}),
-        (dim_producto, "_sku", "SKU_codigo",
-         {"SKU_codigo": "SKU_codigo", "SKU_descripcion": "SKU_descripcion", "unidad": "unidad"}),
-        (dim_sucursal, "codigo_sucursal", "codigo_sucursal", {"distribuidor": "distribuidor"}),
+        (dim_cliente, CUSTOMER, CUSTOMER, _attributes("dm_finanzas", CUSTOMER)),
+        (dim_producto, "_sku", PRODUCT, _attributes("dm_finanzas", PRODUCT)),
+        (dim_sucursal, BRANCH, BRANCH, _attributes("dm_finanzas", BRANCH)),
     ])
-    return _calendar(wide, True, month_names).select(*schemas.DM_FINANZAS)
+    return _calendar(wide, True, month_names).select(*schemas.DM_FINANZAS, *keep)

@@ -1,9 +1,9 @@
 """The whole refresh: three raw loads, six warehouse tables and three marts.
 
-Layers are catalog databases (``raw``, ``dwh``, ``dms``) of external Parquet
-tables. Each table is written to a new version folder and the catalog entry
-is pointed at it only after the write has committed, so a failed step leaves
-every table on its previous, complete version. Each layer is built from the
+Layers are catalog databases (``raw``, ``dwh``, ``dms``) of Parquet tables. Each
+table is written to new version folders, and all of them come into force
+together when the last one is written (see :mod:`salesmart.plans.releases`), so
+a failed run leaves readers on one consistent set. Each layer is built from the
 stored tables of the layer below, which cuts lineage between layers and lets
 the three marts share the stored dimensions. Earlier versions are never
 removed by the job; retention is the operator's choice.
@@ -11,16 +11,15 @@ removed by the job; retention is the operator's choice.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import marts as M
 from salesmart.operators import warehouse as W
 from salesmart.schemas import FEEDS, MASTER, SALES, STOCK
+from salesmart.plans import mart_parts, releases
+from salesmart.plans.releases import Release
 from salesmart.plans.sqlviews import with_views
 from salesmart.session import work_dir
 from salesmart.sources import batches, csvdrops, feeds
@@ -42,64 +41,37 @@ def date_ordered(df: DataFrame, *tiebreak: str) -> DataFrame:
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
-class Publisher:
-    """Writes table versions under ``root`` and points catalog tables at them."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-        self.written: list[tuple[str, int]] = []
-
-    def publish(self, name: str, df: DataFrame) -> DataFrame:
-        layer, table = name.split(".")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        path = f"{self.root}/{layer}/{table}/version={self.run}"
-        df.write.mode("errorifexists").parquet(path)
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {name}")
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-        stored = self.spark.table(name)
-        self.written.append((name, stored.count()))
-        return stored
-
-
 def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Replace one table with ``df`` in the session's shared work folder and read it back."""
-    return Publisher(spark, f"{work_dir(spark)}/warehouse").publish(name, df)
+    return releases.publish(spark, name, df, f"{work_dir(spark)}/warehouse")
 
 
 def append(spark: SparkSession, name: str, df: DataFrame) -> None:
     """Add the rows of ``df`` to a table, which is made when it doesn't exist."""
-    if spark.catalog.tableExists(name):
-        df.write.insertInto(name)
-    else:
-        publish(spark, name, df)
-
-
-def location(spark: SparkSession, name: str) -> str:
-    """The folder of the version that the catalog's table points at."""
-    return spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first()["data_type"]
-
-
-def refresh(raw_tables: dict[str, DataFrame], pub: Publisher) -> dict[str, DataFrame]:
-    """Publish the three layers in dependency order from each feed's raw rows; returns the stored tables."""
-    raw = {spec.name: pub.publish(f"raw.{spec.raw_table}", raw_tables[spec.name]) for spec in (SALES, STOCK, MASTER)}
+    release = Release(spark, f"{work_dir(spark)}/warehouse")
+    release.append(name, df)
+    release.commit()
 
-    fv = pub.publish("dwh.fact_ventas", date_ordered(W.fact_ventas(raw["ventas"]), "codigo_sucursal"))
-    fs = pub.publish("dwh.fact_stock", date_ordered(W.fact_stock(raw["stock"]), "codigo_sucursal"))
-    dc = pub.publish("dwh.dim_cliente", W.dim_cliente(raw["maestro"]))
-    dp = pub.publish("dwh.dim_producto", W.dim_producto(raw["stock"]))
-    pub.publish("dwh.dim_fecha", W.dim_fecha(raw["ventas"]).orderBy("fecha"))
-    ds = pub.publish("dwh.dim_sucursal", W.dim_sucursal(raw["maestro"]))
 
-    pub.publish("dms.dm_marketing", M.dm_marketing(fv, dc, dp, ds))
-    pub.publish("dms.dm_logistica", M.dm_logistica(fv, dc, ds))
-    pub.publish("dms.dm_finanzas", M.dm_finanzas(fv, fs, dc, dp, ds))
+def refresh(raw_tables: dict[str, DataFrame], release: Release, patch: bool = False) -> dict[str, DataFrame]:
+    """Write the three layers from each feed's raw rows and put them in force together; returns the stored tables.
 
-    return {name: pub.spark.table(name) for name, _ in pub.written}
+    With ``patch`` the marts keep the parts that the changes since their last
+    version don't touch.
+    """
+    raw = {spec.name: release.write(f"raw.{spec.raw_table}", raw_tables[spec.name]) for spec in (SALES, STOCK, MASTER)}
+    built = {
+        "dwh.fact_ventas": lambda: date_ordered(W.fact_ventas(raw["ventas"]), "codigo_sucursal"),
+        "dwh.fact_stock": lambda: date_ordered(W.fact_stock(raw["stock"]), "codigo_sucursal"),
+        "dwh.dim_cliente": lambda: W.dim_cliente(raw["maestro"]),
+        "dwh.dim_producto": lambda: W.dim_producto(raw["stock"]),
+        "dwh.dim_fecha": lambda: W.dim_fecha(raw["ventas"]).orderBy("fecha"),
+        "dwh.dim_sucursal": lambda: W.dim_sucursal(raw["maestro"]),
+    }
+    star = {name: release.write(name, build()) for name, build in built.items()}
+    marts = {name: mart_parts.write_mart(release, name, star, patch) for name in DMS_TABLES}
+    release.commit()
+    return {f"raw.{spec.raw_table}": raw[spec.name] for spec in FEEDS} | star | marts
 
 
 def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
@@ -122,7 +94,7 @@ def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
 def refresh_from_drops(spark: SparkSession, drops_root: str, warehouse_root: str) -> DataFrame:
     """Refresh every layer from folders of CSV drops, one per feed below ``drops_root``; returns control totals."""
     raw = {spec.name: csvdrops.raw_from_drops(spark, f"{drops_root.rstrip('/')}/{spec.folder}", spec) for spec in FEEDS}
-    return control_totals(refresh(raw, Publisher(spark, warehouse_root)))
+    return control_totals(refresh(raw, Release(spark, warehouse_root)))
 
 
 def apply_deliveries(
@@ -131,8 +103,8 @@ def apply_deliveries(
     """Merge each feed's new deliveries into the warehouse and publish its tables again; returns them.
 
     Delivered rows are stored under ``warehouse_root`` once, whole batches at a
-    time. The tables are built from what is stored there, since a changed
-    dimension row also changes old mart rows. After a stop, the same call
+    time. A changed dimension row also changes old mart rows: the parts of a mart
+    that hold such rows are written again, the others are kept. After a stop, the same call
     finishes the work; applied twice, it changes nothing.
     """
     raw = {}
@@ -140,7 +112,7 @@ def apply_deliveries(
         path = f"{warehouse_root.rstrip('/')}/deliveries/{spec.raw_table}"
         batches.merge_deliveries(deliveries[spec.name], spec, path)
         raw[spec.name] = feeds.raw_from_feed(batches.read_deliveries(spark, path, spec), spec)
-    return refresh(raw, Publisher(spark, warehouse_root))
+    return refresh(raw, Release(spark, warehouse_root), patch=True)
 
 
 def table_changes(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -160,10 +132,26 @@ def table_changes(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def refresh_new_deliveries(spark: SparkSession, deliveries: dict[str, DataFrame], warehouse_root: str) -> DataFrame:
-    """Bring all tables up to date with new deliveries and report what changed in each."""
-    old = {name: spark.read.parquet(location(spark, name)) for name in RAW_TABLES + DWH_TABLES + DMS_TABLES}
+    """Bring all tables up to date with new deliveries and report what changed in each.
+
+    Versions that a table kept hold the same rows before and after, so they are
+    only counted.
+    """
+    before = releases.in_force(spark)
     new = apply_deliveries(spark, deliveries, warehouse_root)
-    return reduce(DataFrame.unionByName, [table_changes(name, old[name], new[name]) for name in old])
+    after = releases.in_force(spark)
+
+    def changes(name: str) -> DataFrame:
+        old_folders, new_folders = before[name]["folders"], after[name]["folders"]
+        kept = [f for f in new_folders if f in set(old_folders)]
+        old, now = ([f for f in folders if f not in set(kept)] for folders in (old_folders, new_folders))
+        schema = new[name].schema
+        same = releases.read_folders(spark, kept, schema).count()
+        return table_changes(
+            name, releases.read_folders(spark, old, schema), releases.read_folders(spark, now, schema)
+        ).withColumns({c: F.col(c) + F.lit(same) for c in ("rows_before", "rows_after")})
+
+    return reduce(DataFrame.unionByName, [changes(name) for name in RAW_TABLES + DWH_TABLES + DMS_TABLES])
 
 
 def overwrite_table(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
@@ -172,17 +160,17 @@ def overwrite_table(spark: SparkSession, root: str, warehouse_root: str | None =
     The catalog entry moves to the new version only after it is written; a
     rerun replaces the table's contents and adds no rows.
     """
-    pub = Publisher(spark, warehouse_root or f"{work_dir(spark)}/warehouse")
     feed = feeds.read_table(spark, root, SALES.feed_table)
-    return pub.publish(f"raw.{SALES.raw_table}", feeds.raw_from_feed(feed, SALES))
+    return releases.publish(spark, f"raw.{SALES.raw_table}", feeds.raw_from_feed(feed, SALES),
+                            warehouse_root or f"{work_dir(spark)}/warehouse")
 
 
 def date_ordered_write(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Publish the sales fact laid out in ascending business-date order and read it back."""
-    pub = Publisher(spark, warehouse_root or f"{work_dir(spark)}/warehouse")
     feed = feeds.read_table(spark, root, SALES.feed_table)
     fact = W.fact_ventas(feeds.raw_from_feed(feed, SALES))
-    return pub.publish("dwh.fact_ventas", date_ordered(fact, "codigo_sucursal"))
+    return releases.publish(spark, "dwh.fact_ventas", date_ordered(fact, "codigo_sucursal"),
+                            warehouse_root or f"{work_dir(spark)}/warehouse")
 
 
 def warehouse_refresh(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
@@ -191,11 +179,9 @@ def warehouse_refresh(spark: SparkSession, root: str, warehouse_root: str | None
     Without ``warehouse_root`` the tables go under the session's shared
     checkpoint folder.
     """
-    pub = Publisher(spark, warehouse_root or f"{work_dir(spark)}/warehouse")
-    refresh({spec.name: feeds.load_raw(spark, root, spec) for spec in FEEDS}, pub)
-    return spark.createDataFrame(pub.written, "table string, rows bigint")
-
-
+    release = Release(spark, warehouse_root or f"{work_dir(spark)}/warehouse")
+    tables = refresh({spec.name: feeds.load_raw(spark, root, spec) for spec in FEEDS}, release)
+    return spark.createDataFrame([(name, df.count()) for name, df in tables.items()], "table string, rows bigint")
 
 CONTROL_TOTALS_SQL = with_views("""
 SELECT 'raw.archivos_ventaclientes' AS "table", count(*) AS "rows", sum(venta_unidades)::BIGINT AS units,
