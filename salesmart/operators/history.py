@@ -2,9 +2,9 @@
 
 ``dim_cliente_history`` keeps one version per change of a customer's tracked
 attributes across master snapshots. The incremental customer dimension keeps
-a small candidate table, the best row of each customer within each
-delivered object, so a redelivered object can replace its candidates and
-only the customers it touches are re-ranked.
+a table of candidates, the best row of each customer within each delivery, so
+a redelivered object can replace its earlier ones and only the customers it
+touches are ranked again.
 """
 
 from __future__ import annotations
@@ -53,43 +53,29 @@ def dim_cliente_history(raw_master: DataFrame) -> DataFrame:
     )
 
 
-def customer_candidates(raw_master_with_archivo: DataFrame) -> DataFrame:
-    """Best row per (archivo, codigo_cliente) under the dimension's order.
+def customer_candidates(deliveries: DataFrame) -> DataFrame:
+    """The best row of each customer within each delivery, under the dimension's order.
 
-    Columns: archivo, the nine dimension columns and fecha. The dimension
-    over all objects equals the dimension over these candidates.
+    ``deliveries`` holds master rows with archivo, recibido and fecha.
     """
-    cols = ["archivo", *schemas.DIM_CLIENTE, "fecha"]
-    w = Window.partitionBy("archivo", "codigo_cliente").orderBy(*customer_order())
+    keys = ["archivo", "recibido"]
+    w = Window.partitionBy(*keys, "codigo_cliente").orderBy(*customer_order())
     return (
-        raw_master_with_archivo.select(*cols)
+        deliveries.select(*keys, *schemas.DIM_CLIENTE, "fecha")
         .withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
     )
 
 
-def rank_customers(candidates: DataFrame) -> DataFrame:
-    return latest_per_key(candidates, "codigo_cliente", customer_order()).select(*schemas.DIM_CLIENTE)
+def upsert_customers(dim: DataFrame, candidates: DataFrame, objects: DataFrame) -> DataFrame:
+    """The customer dimension after the given objects (``archivo``) were delivered.
 
-
-def upsert_customers(dim: DataFrame, candidates: DataFrame, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge one batch of master deliveries into the dimension.
-
-    ``delivery`` holds raw master rows with archivo. Candidates of the
-    delivered objects are replaced; customers those objects touch, before or
-    after, are re-ranked from the candidates; all others keep their row.
-    Returns (new dimension, new candidates). Merging the same delivery
-    again returns the same tables.
+    ``candidates`` holds those of every delivery so far; an object's latest one
+    counts. Customers that the objects touch, in any of their deliveries, are
+    ranked again; all others keep their row in ``dim``.
     """
-    fresh = customer_candidates(delivery)
-    objects = delivery.select("archivo").distinct()
-    kept = candidates.join(objects, "archivo", "left_anti")
-    new_candidates = kept.unionByName(fresh)
-    touched = (
-        candidates.join(objects, "archivo", "left_semi").select("codigo_cliente")
-        .unionByName(fresh.select("codigo_cliente")).distinct()
-        .select(F.col("codigo_cliente").alias("_touched"))
-    )
     hit = F.col("codigo_cliente").eqNullSafe(F.col("_touched"))
-    reranked = rank_customers(new_candidates.join(touched, hit, "left_semi"))
-    untouched = dim.join(touched, hit, "left_anti")
-    return untouched.unionByName(reranked), new_candidates
+    touched = candidates.join(objects, "archivo", "left_semi").select(F.col("codigo_cliente").alias("_touched")).distinct()
+    latest = candidates.groupBy("archivo").agg(F.max("recibido").alias("recibido"))
+    current = candidates.join(touched, hit, "left_semi").join(latest, ["archivo", "recibido"], "left_semi")
+    ranked = latest_per_key(current, "codigo_cliente", customer_order()).select(*schemas.DIM_CLIENTE)
+    return dim.join(touched, hit, "left_anti").unionByName(ranked)

@@ -5,14 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.lineage import is_csv_object
 from salesmart.operators import history as H
 from salesmart.operators import debt, identity, routes
+from salesmart.plans import releases
 from salesmart.plans.refresh import publish
+from salesmart.plans.releases import Release
 from salesmart.plans.sqlviews import with_views
 from salesmart.plans.star import Star
 from salesmart.schemas import MASTER, DIM_CLIENTE
-from salesmart.session import ensure_checkpoint_dir
+from salesmart.session import ensure_checkpoint_dir, stored, work_dir
 from salesmart.sources import feeds
+from salesmart.sources.csvdrops import new_run_folder
+
+DIMENSION = "dwh.dim_cliente"
+CANDIDATES = "dwh.dim_cliente_candidates"
+# Candidates in more versions than this are written together again.
+MOST_VERSIONS = 64
 
 
 def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -71,28 +80,53 @@ def delivery_routes(spark: SparkSession, root: str) -> DataFrame:
     return routes.delivery_routes(star.raw_maestro, star.dim_sucursal)
 
 
-def upsert_dim_cliente(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+def merge_customers(spark: SparkSession, feed: DataFrame, warehouse_root: str) -> DataFrame:
+    """Merge the master deliveries that ``dwh.dim_cliente`` doesn't know yet into it, and return it.
+
+    What it knows stands in ``dwh.dim_cliente_candidates`` below the same
+    ``warehouse_root``; both come into force together. Without new deliveries
+    nothing is written. A dimension that another job has replaced is ranked
+    anew from the candidates.
+    """
+    release = Release(spark, warehouse_root)
+    earlier = release.before.get(CANDIDATES, {"folders": []})["folders"]
+    earlier = [f for f in earlier if f"{release.root}/" in f]
+    path = F.col("archivo")
+    drops = feed.where(is_csv_object(path)).withColumn("fecha", feeds.checked_path_date(path))
+    schema = H.customer_candidates(drops).schema
+    known = releases.read_folders(spark, earlier, schema)
+    new = drops.join(known.select("archivo", "recibido").distinct(), ["archivo", "recibido"], "left_anti")
+    fresh = stored(H.customer_candidates(new))
+
+    row = release.before.get(DIMENSION, {"basis": {}, "folders": []})
+    follows = bool(earlier) and row["basis"].get(CANDIDATES) == earlier
+    dim = releases.read_folders(spark, row["folders"] if follows else [], fresh.select(*DIM_CLIENTE).schema)
+    if follows and fresh.isEmpty():
+        return dim
+    if len(earlier) < MOST_VERSIONS:
+        folders = [*earlier, *release.write_folder(CANDIDATES, fresh)]
+    else:
+        folders = release.write_folder(CANDIDATES, known.unionByName(fresh))
+    candidates = release.hold(CANDIDATES, schema, folders)
+    objects = (fresh if follows else candidates).select("archivo").distinct()
+    merged = release.write(DIMENSION, H.upsert_customers(dim, candidates, objects), {CANDIDATES: folders})
+    release.commit()
+    return merged
+
+
+def upsert_dim_cliente(spark: SparkSession, root: str, batches: int = 4, warehouse_root: str | None = None) -> DataFrame:
     """The customer dimension maintained by merging master deliveries in arrival order.
 
-    Deliveries are cut into ``batches`` consecutive arrival windows; each is
-    merged into the dimension left by the previous one, a redelivered object
-    replacing its earlier candidates. The result equals a full rebuild and is
-    published as ``dwh.dim_cliente``.
+    The feed is merged ``batches`` times, each time with the deliveries that had
+    arrived by then, into the tables below ``warehouse_root`` (by default a new
+    work folder). The result equals a full rebuild.
     """
-    ensure_checkpoint_dir(spark)
+    warehouse = warehouse_root or new_run_folder(work_dir(spark), "customers")
     feed = feeds.read_table(spark, root, MASTER.feed_table)
     feeds.require_drops(feed, MASTER.feed_table)
-    dim = spark.createDataFrame([], Star(spark, root).dim_cliente.schema)
-    candidates = None
-    bounds = _arrival_bounds(feed, batches)
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        window = feed.where((F.col("recibido") >= F.lit(lo)) & (F.col("recibido") < F.lit(hi)))
-        delivery = feeds.raw_from_feed(window, MASTER, keep_archivo=True, check_empty=False)
-        if candidates is None:
-            candidates = H.customer_candidates(delivery.limit(0))
-        dim, candidates = H.upsert_customers(dim, candidates, delivery)
-        dim, candidates = dim.checkpoint(), candidates.checkpoint()
-    return publish(spark, "dwh.dim_cliente", dim.select(*DIM_CLIENTE))
+    for end in _arrival_bounds(feed, batches)[1:]:
+        merged = merge_customers(spark, feed.where(F.col("recibido") < F.lit(end)), warehouse)
+    return merged
 
 
 def _arrival_bounds(feed: DataFrame, batches: int) -> list:

@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def _checked_path_date(path: Column) -> Column:
+def checked_path_date(path: Column) -> Column:
     """The path date; a path without a readable date fails the job when evaluated."""
     d = date_from_path(path)
     return F.when(
@@ -67,7 +67,7 @@ def latest_deliveries(feed: DataFrame, strict: bool = True) -> DataFrame:
         .groupBy("archivo")
         .agg(F.max("recibido").alias("recibido"))
     )
-    fecha = _checked_path_date(path) if strict else date_from_path(path)
+    fecha = checked_path_date(path) if strict else date_from_path(path)
     return files.select(
         "archivo", "recibido",
         distributor_from_path(path).alias("distribuidor"),

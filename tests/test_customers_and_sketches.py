@@ -8,8 +8,10 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from salesmart.operators import forecast, identity, sales
-from salesmart.plans import customers, ingest, patterns, sales as sales_jobs, warehouse
+from salesmart.plans import customers, ingest, patterns, releases, sales as sales_jobs, warehouse
 from salesmart.plans.star import Star
+from salesmart.sources.csvdrops import new_run_folder
+from salesmart.sources.feeds import read_table
 
 from compare import assert_rows_equal, assert_same_rows
 from conftest import data_root, duck
@@ -69,6 +71,31 @@ def test_upsert_in_batches_equals_rebuild(spark):
     assert_rows_equal(got, want)
 
 
+def test_customer_merge_reads_only_new_deliveries(spark, scratch_dir, monkeypatch):
+    root, feed = new_run_folder(scratch_dir, "customers"), read_table(spark, ROOT, "maestro_feed")
+    start = F.lit("2025-08-01").cast("timestamp")
+
+    def state():
+        return releases.in_force(spark)[customers.CANDIDATES]["folders"]
+
+    customers.merge_customers(spark, feed.where(F.col("recibido") < start), root)
+    first = state()
+    customers.merge_customers(spark, feed, root)
+    second = state()
+    assert second[:1] == first and len(second) == 2
+    assert spark.read.parquet(second[1]).where(F.col("recibido") < start).isEmpty()
+    want = [tuple(r) for r in warehouse.dim_cliente(spark, ROOT).collect()]
+    assert_rows_equal([tuple(r) for r in customers.merge_customers(spark, feed, root).collect()], want)
+    assert state() == second
+
+    # Another job empties the dimension; the next merge ranks all candidates, and writes them together.
+    releases.publish(spark, customers.DIMENSION, spark.table(customers.DIMENSION).where("false"), root)
+    monkeypatch.setattr(customers, "MOST_VERSIONS", 1)
+    customers.merge_customers(spark, feed, root)
+    assert_rows_equal([tuple(r) for r in spark.table(customers.DIMENSION).collect()], want)
+    assert len(state()) == 1
+
+
 def test_history_matches_sql(spark):
     assert_same_rows(customers.dim_cliente_history(spark, ROOT), duck(ROOT),
                      customers.DIM_CLIENTE_HISTORY_SQL)
