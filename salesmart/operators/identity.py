@@ -63,8 +63,10 @@ def connected_codes(codes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def customer_identity_clusters(raw_master: DataFrame) -> DataFrame:
     """Per customer code: cluster_id (smallest linked code) and cluster_size."""
-    codes = raw_master.where(F.col("codigo_cliente").isNotNull()).select("codigo_cliente").distinct()
-    labels = connected_codes(codes, identity_edges(raw_master))
+    # Stored, so that the master is read once and not in every round.
+    links = raw_master.select("codigo_cliente", "cuit", "telefono").distinct().checkpoint()
+    codes = links.where(F.col("codigo_cliente").isNotNull()).select("codigo_cliente").distinct()
+    labels = connected_codes(codes, identity_edges(links).checkpoint())
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "codigo_cliente", F.col("label").alias("cluster_id"), "cluster_size"

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.lineage import date_from_path, distributor_from_path
 from salesmart.plans.refresh import append
-from salesmart.schemas import FEEDS, MASTER, SALES, STOCK
+from salesmart.schemas import FEEDS, MASTER, SALES, STOCK, FeedSpec
 from salesmart.session import stored, work_dir
-from salesmart.sources import batches
+from salesmart.sources import batches, csvdrops
 from salesmart.sources import lines as L
 from salesmart.sources.csvdrops import new_run_folder
 from salesmart.sources.feeds import read_table
@@ -38,6 +39,29 @@ def quarantine_bad_rows(spark: SparkSession, root: str, table_root: str | None =
     return load_sales_backlog(read_table(spark, root, "feed_lines"), f"{tables}/{SALES.raw_table}", f"{tables}/dead_letters")
 
 
+def load_drops(spark: SparkSession, drops_root: str, table_root: str, spec: FeedSpec = SALES) -> DataFrame:
+    """Load the CSV drops below ``drops_root``: good records into the raw table, the others into ``dead_letters``.
+
+    A record is dead if a value doesn't fit its column, if it has another number
+    of fields than its header, or if its path has no valid date. It is kept as
+    text, line breaks in its fields included, with its file and the ``motivo``,
+    ``path`` or ``record``. Both tables stand below ``table_root`` and get each
+    file once, so a rerun adds nothing. Returns the dead letters.
+    """
+    path, date = F.col("archivo"), date_from_path(F.col("archivo"))
+    reason = F.when(date.isNull(), F.lit("path")).when(F.col("texto").isNotNull(), F.lit("record"))
+    read = csvdrops.read_drop_tree(spark, drops_root, spec, faulty="texto")
+    # A record without a fault has no text of its own, so that of an undated file is put together again.
+    text = F.coalesce("texto", F.to_csv(F.struct(*spec.value_names)))
+    rows = stored(read.withColumns({
+        "distribuidor": distributor_from_path(path), "fecha": date, "motivo": reason, "texto": text}))
+    keys = ["archivo", "recibido"]
+    batches.append_new(rows.where("motivo IS NULL").select(*keys, *spec.raw_names), f"{table_root}/{spec.raw_table}", keys)
+    dead = rows.where("motivo IS NOT NULL").select(*keys, "motivo", "texto")
+    batches.append_new(dead, f"{table_root}/dead_letters", keys)
+    return batches.read_batches(spark, f"{table_root}/dead_letters", dead.schema)
+
+
 def header_layouts(spark: SparkSession, root: str) -> DataFrame:
     """Header layouts of the backlog drops per feed, and whether each matches the schema."""
     return L.header_layouts(read_table(spark, root, "feed_lines"), FEEDS)
