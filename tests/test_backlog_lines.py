@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from salesmart.operators import rules
 from salesmart.plans import ingest
 from salesmart.schemas import MASTER, SALES, STOCK
 from salesmart.sources import lines as L
@@ -210,3 +211,15 @@ def test_very_long_quoted_field(spark):
     long = 'x""' * 33_334
     row = spark.createDataFrame([(f'1,"{long}",2',)], "t string").select(L.split_fields(F.col("t")).alias("f")).first()
     assert [len(f) for f in row["f"]] == [1, len(long) + 2, 1]
+
+
+def test_values_and_codes_may_not_end_in_a_line_break(spark):
+    # Made-up values with the ends that mixed line breaks leave behind.
+    def accepted(check, good):
+        rows = spark.createDataFrame([(i, good + end) for i, end in enumerate(["", "\r", "\n", "\r\n", " "])], "i int, v string")
+        return [r["i"] for r in rows.where(check(F.col("v"))).collect()]
+
+    for name, good in (("venta_unidades", "-5"), ("venta_importe", "1.5"), ("fecha_cierre_comercial", "2025-05-31")):
+        assert accepted(lambda v: L._type_ok(v, dict(SALES.columns)[name]), good) == [0]
+    for pattern, good in ((rules.SKU_FORMAT, "ABC-12345-01"), (rules.PHONE_FORMAT, "11-1234567")):
+        assert accepted(lambda v: v.rlike(pattern), good) == [0]
