@@ -45,7 +45,7 @@ def load_drops(spark: SparkSession, drops_root: str, table_root: str, spec: Feed
     A record is dead if a value doesn't fit its column, if it has another number
     of fields than its header, or if its path has no valid date. It is kept as
     text, line breaks in its fields included, with its file and the ``motivo``,
-    ``path`` or ``record``. Both tables stand below ``table_root`` and get each
+    ``path`` or ``record``. Spaces around a decimal are no fault here. Both tables stand below ``table_root`` and get each
     file once, so a rerun adds nothing. Returns the dead letters.
     """
     path, date = F.col("archivo"), date_from_path(F.col("archivo"))
