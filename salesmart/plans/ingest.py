@@ -48,13 +48,11 @@ def load_drops(spark: SparkSession, drops_root: str, table_root: str, spec: Feed
     ``path`` or ``record``. Spaces around a decimal are no fault here. Both tables stand below ``table_root`` and get each
     file once, so a rerun adds nothing. Returns the dead letters.
     """
-    path, date = F.col("archivo"), date_from_path(F.col("archivo"))
-    reason = F.when(date.isNull(), F.lit("path")).when(F.col("texto").isNotNull(), F.lit("record"))
-    read = csvdrops.read_drop_tree(spark, drops_root, spec, faulty="texto")
+    reason = F.when(F.col("fecha").isNull(), F.lit("path")).when(F.col("texto").isNotNull(), F.lit("record"))
+    read = csvdrops.read_drop_tree(spark, drops_root, spec, faulty="texto", of_path=csvdrops.lineage)
     # A record without a fault has no text of its own, so that of an undated file is put together again.
     text = F.coalesce("texto", F.to_csv(F.struct(*spec.value_names)))
-    rows = stored(read.withColumns({
-        "distribuidor": distributor_from_path(path), "fecha": date, "motivo": reason, "texto": text}))
+    rows = stored(read.withColumns({"motivo": reason, "texto": text}))
     keys = ["archivo", "recibido"]
     batches.append_new(rows.where("motivo IS NULL").select(*keys, *spec.raw_names), f"{table_root}/{spec.raw_table}", keys)
     dead = rows.where("motivo IS NOT NULL").select(*keys, "motivo", "texto")
