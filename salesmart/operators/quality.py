@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from salesmart.functions.lineage import date_from_path, distributor_from_path, is_csv_object
 from salesmart.sources.feeds import deliveries
 
+# Rows that one task groups by all of their columns, on average.
+ROWS_TOGETHER = 500_000
+
 
 def orphan_keys_report(fact_ventas: DataFrame, dim_cliente: DataFrame, dim_producto: DataFrame,
                        dim_sucursal: DataFrame) -> DataFrame:
@@ -85,11 +88,22 @@ def feed_completeness(feeds: dict[str, DataFrame], start="2025-03-01", end="2025
                      "left_anti")
 
 
+def in_small_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt evenly over partitions of about ``ROWS_TOGETHER`` at most, whatever values they hold."""
+    settled = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(settled, rows.count() // ROWS_TOGETHER + 1), F.monotonically_increasing_id())
+
+
 def duplicate_sales_lines(raw_sales: DataFrame) -> DataFrame:
-    """Raw sales lines present two or more times with identical values."""
+    """Raw sales lines present two or more times with identical values.
+
+    Nearly every line is a group of its own, so a task that counts copies holds
+    all of its lines in memory. They are dealt out first, since one part of a
+    compressed file has very many.
+    """
     cols = raw_sales.columns
     return (
-        raw_sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+        in_small_parts(raw_sales).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.lineage import date_from_path, distributor_from_path
 from salesmart.operators import marts as M
+from salesmart.operators import quality
 from salesmart.operators import rules as R
 from salesmart.operators import warehouse as W
 from salesmart.schemas import MASTER, SALES, STOCK
@@ -307,3 +308,12 @@ def test_assortment_changes_match_brute_force(spark):
     assert got == _assortment_brute_force(rows)
     assert (1, D("2025-06-02"), D("2025-05-12"), "A", "left") in got
     assert not any(r[0] == 2 for r in got)
+
+
+def test_copies_are_counted_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_TOGETHER", 100)
+    # Made-up lines in one partition: one value 1,900 times, 100 others once.
+    rows = spark.range(2000).coalesce(1).selectExpr("greatest(id, 1899) AS line")
+    parts = quality.in_small_parts(rows).groupBy(F.spark_partition_id().alias("part")).count()
+    assert parts.agg({"count": "max"}).first()[0] < 200
+    assert [tuple(r) for r in quality.duplicate_sales_lines(rows).collect()] == [(1899, 1900)]
