@@ -4,6 +4,7 @@ shuffle, filters and column pruning reach the scan, keys unique, counts kept."""
 import pytest
 
 from salesmart.operators.marts import star_lookup
+from salesmart.operators.warehouse import dim_producto
 from salesmart.plans import customers, inventory, patterns, rules, sales, warehouse
 from salesmart.session import stored
 
@@ -96,3 +97,14 @@ def test_a_hot_customer_is_split_over_tasks(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_products_are_picked_among_distinct_descriptions(spark):
+    # Made-up stock: two rows a day for one SKU, renamed on the last day.
+    stock = spark.range(0, 2000, 1, 4).selectExpr(
+        "'A' AS SKU_codigo", "IF(id >= 1998, 'new', 'old') AS SKU_descripcion", "'UNI' AS unidad",
+        "date_add(DATE '2020-01-01', int(id div 2)) AS fecha")
+    picked = dim_producto(stored(stock))
+    assert [tuple(r) for r in picked.collect()] == [("A", "new", "UNI")]
+    plan = _plan(picked)
+    assert plan.rindex("HashAggregate") > plan.rindex("Sort [")
