@@ -120,7 +120,7 @@ FROM c
 def sales_cube_geo_business(spark: SparkSession, root: str) -> DataFrame:
     """Sales totals by distributor, province and business type with all subtotals."""
     star = Star(spark, root)
-    return S.sales_cube_geo_business(star.fact_ventas, star.dim_cliente, star.dim_sucursal)
+    return S.sales_cube_geo_business(star.fact_ventas, star.stored_customers, star.stored_branches)
 
 
 SALES_CUBE_GEO_BUSINESS_SQL = with_views("""
@@ -149,7 +149,7 @@ FROM t
 def weekday_sales_profile(spark: SparkSession, root: str) -> DataFrame:
     """Share of units sold on each weekday, per business type."""
     star = Star(spark, root)
-    return S.weekday_sales_profile(star.fact_ventas, star.dim_cliente)
+    return S.weekday_sales_profile(star.fact_ventas, star.stored_customers)
 
 
 WEEKDAY_SALES_PROFILE_SQL = with_views("""

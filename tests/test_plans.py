@@ -3,6 +3,7 @@ shuffle, filters and column pruning reach the scan, keys unique, counts kept."""
 
 import pytest
 
+from salesmart.operators import marts
 from salesmart.operators.marts import star_lookup
 from salesmart.operators.warehouse import dim_producto
 from salesmart.plans import customers, inventory, patterns, rules, sales, warehouse
@@ -108,3 +109,18 @@ def test_products_are_picked_among_distinct_descriptions(spark):
     assert [tuple(r) for r in picked.collect()] == [("A", "new", "UNI")]
     plan = _plan(picked)
     assert plan.rindex("HashAggregate") > plan.rindex("Sort [")
+
+
+def test_sales_are_dealt_out_before_small_dimensions_widen_them(spark, monkeypatch):
+    # Made-up sales and dimensions: twenty customers count as many, five products as few.
+    monkeypatch.setattr(marts, "SMALL_DIMENSION", 10)
+    sales = stored(spark.range(100).selectExpr("id % 25 AS customer", "id % 6 AS product"))
+    customers = stored(spark.range(20).selectExpr("id AS c", "string(id) AS city"))
+    products = stored(spark.range(5).selectExpr("id AS p", "repeat('x', 100) AS text"))
+    wide = star_lookup(sales, [(products, "product", "p", {"text": "text"}), (customers, "customer", "c", {"city": "city"})],
+                       arrange=lambda rows: rows.hint("rebalance", "product"))
+    assert wide.columns == ["customer", "product", "text", "city"]
+    assert wide.where("text IS NULL").count() == 16 and wide.where("city IS NULL").count() == 20
+    plan = _plan(wide)
+    assert plan.index("BroadcastHashJoin") < plan.index("REBALANCE") < plan.index("ShuffledHashJoin")
+    assert "SortMergeJoin" not in plan
