@@ -3,7 +3,7 @@ shuffle, filters and column pruning reach the scan, keys unique, counts kept."""
 
 import pytest
 
-from salesmart.operators import marts
+from salesmart.operators import baskets, marts
 from salesmart.operators.marts import star_lookup
 from salesmart.operators.warehouse import dim_producto
 from salesmart.plans import customers, inventory, patterns, rules, sales, warehouse
@@ -124,3 +124,14 @@ def test_sales_are_dealt_out_before_small_dimensions_widen_them(spark, monkeypat
     plan = _plan(wide)
     assert plan.index("BroadcastHashJoin") < plan.index("REBALANCE") < plan.index("ShuffledHashJoin")
     assert "SortMergeJoin" not in plan
+
+
+def test_pairs_are_counted_by_number(spark):
+    # Made-up sales: three products in every basket, bought in falling order of their codes.
+    lines = spark.range(90).selectExpr(
+        "'Distribuidor_1' AS distribuidor", "id div 3 AS codigo_cliente", "DATE '2025-05-31' AS fecha",
+        "element_at(array('C', 'B', 'A'), int(id % 3) + 1) AS SKU_codigo", "1 AS venta_unidades")
+    pairs = baskets.basket_pairs(lines, min_baskets=30)
+    assert sorted(map(tuple, pairs.collect())) == [("A", "B", 30), ("A", "C", 30), ("B", "C", 30)]
+    counted = [line for line in _plan(pairs).splitlines() if "HashAggregate" in line]
+    assert counted and not any("SKU_codigo" in line for line in counted)
